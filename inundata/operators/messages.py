@@ -72,9 +72,9 @@ def parse_sensor_messages(messages: DataFrame) -> DataFrame:
     category = (F.when(F.col("sensor") == "water", _category(F.col("raw_category"), WATER_CODES))
                 .when(F.col("sensor") == "rain", _category(F.col("raw_category"), RAIN_CODES))
                 .otherwise(_lookup(F.upper(F.col("raw_category")), CRITICAL_CODES)))
-    distance = F.when(
-        F.col("sensor") == "critical",
-        F.expr("try_variant_get(try_parse_json(payload), '$.distance_cm', 'double')"))
+    # Only a JSON number counts as a distance; a quoted number or other text is NULL.
+    distance = F.when(F.col("sensor") == "critical",
+                      F.from_json("payload", "distance_cm double").getField("distance_cm"))
     return (df.withColumn("category", category)
             .withColumn("distance_cm", distance)
             .withColumn("is_empty", F.size("_keys") == 0)
