@@ -202,8 +202,11 @@ def nearest_line(points: DataFrame, valid: DataFrame, layer: str = "rivers",
         rounds += 1
     if todo is not None and not todo.isEmpty() and has_lines:
         raise RuntimeError("nearest_line did not converge; raise max_rounds")
-    spark = points.sparkSession
-    result = spark.createDataFrame([], "poi_id long, distance_m double, river_feature_id long")
-    for part in found:
+    keys = points.select("poi_id")
+    if not found:
+        return keys.select("poi_id", F.lit(None).cast("double").alias("distance_m"),
+                           F.lit(None).cast("long").alias("river_feature_id"))
+    result = found[0]
+    for part in found[1:]:
         result = result.unionByName(part)
-    return points.select("poi_id").join(result, "poi_id", "left")
+    return keys.join(result, "poi_id", "left")
