@@ -82,17 +82,21 @@ def point_grid(grids: DataFrame, step: float = 0.005) -> DataFrame:
         (F.col("lat_min") + F.col("j") * F.lit(step)).alias("lat"))
 
 
-def _diff(k: Column, n: Column, prev: Column, cur: Column, nxt: Column, h: float) -> Column:
+def _diff(k: Column, n: Column, prev: Column, cur: Column, nxt: Column, h: Column) -> Column:
     """Finite difference at index k of a series of length n: central inside, one-sided at the ends."""
     return (F.when(n < 2, F.lit(None))
-            .when(k == 0, (nxt - cur) / F.lit(h))
-            .when(k == n - 1, (cur - prev) / F.lit(h))
-            .otherwise((nxt - prev) / F.lit(2 * h))).cast("double")
+            .when(k == 0, (nxt - cur) / h)
+            .when(k == n - 1, (cur - prev) / h)
+            .otherwise((nxt - prev) / (h * 2))).cast("double")
 
 
 def _line_derivatives(df: DataFrame, line: str, pos: str, size: str, value: str,
-                      first: str, second: str, h: float) -> DataFrame:
-    """First and second derivative of ``value`` along one line of cells."""
+                      first: str, second: str, h: float | str) -> DataFrame:
+    """First and second derivative of ``value`` along one line of cells.
+
+    ``h`` is the spacing, a number or the name of a per-raster column.
+    """
+    h = F.col(h) if isinstance(h, str) else F.lit(float(h))
     w = Window.partitionBy("raster_id", line).orderBy(pos)
     v = {d: (F.lead(value, d).over(w) if d > 0 else F.lag(value, -d).over(w) if d < 0 else F.col(value))
          for d in (-2, -1, 0, 1, 2)}
@@ -104,14 +108,14 @@ def _line_derivatives(df: DataFrame, line: str, pos: str, size: str, value: str,
             .withColumn(second, _diff(k, n, d_prev, d_cur, d_next, h)))
 
 
-def derivatives(cells: DataFrame, grids: DataFrame, h: float = GRADIENT_SPACING_M) -> DataFrame:
+def derivatives(cells: DataFrame, grids: DataFrame, h: float | str = GRADIENT_SPACING_M) -> DataFrame:
     """``gx, gy, gxx, gyy`` at every cell of the full grid, with ``value``.
 
     Along each row (columns order) the window yields gx and its own
     derivative gxx; along each column (rows order) gy and gyy. gy runs with
     the row index, southward. Absent or NULL neighbours make results NULL.
     """
-    g = grids.select("raster_id", "width", "height")
+    g = grids.select("raster_id", "width", "height", *([h] if isinstance(h, str) else []))
     df = cells.join(g, "raster_id")
     df = _line_derivatives(df, "row", "col", "width", "value", "gx", "gxx", h)
     df = _line_derivatives(df, "col", "row", "height", "value", "gy", "gyy", h)
@@ -122,7 +126,7 @@ def slope_degrees(gx: Column, gy: Column) -> Column:
     return F.degrees(F.atan(F.sqrt(gx * gx + gy * gy)))
 
 
-def terrain(cells: DataFrame, grids: DataFrame, h: float = GRADIENT_SPACING_M) -> DataFrame:
+def terrain(cells: DataFrame, grids: DataFrame, h: float | str = GRADIENT_SPACING_M) -> DataFrame:
     """Slope (degrees) and curvature (gxx + gyy) per cell, NULL where elevation is NULL."""
     d = derivatives(cells, grids, h)
     has = F.col("value").isNotNull()

@@ -34,6 +34,22 @@ def build_session(master: str | None = None, app: str = "inundata", **conf: str)
     return spark
 
 
+STORE_SETTING = "spark.inundata.store.dir"
+
+
+def store_dir(spark: SparkSession) -> str:
+    """Folder of the stored history tables and model artefacts.
+
+    Taken from the ``spark.inundata.store.dir`` setting, else a fixed folder
+    under the shared checkpoint folder.
+    """
+    configured = spark.conf.get(STORE_SETTING, None)
+    if configured:
+        return configured
+    base = os.path.dirname(work_dir(spark, "store"))
+    return os.path.join(base, "store")
+
+
 def work_dir(spark: SparkSession, name: str | None = None) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
