@@ -8,9 +8,14 @@ bucket ``ceil(ts / tick_s)``: the first tick that sees it.
 The as-of join is done without joining ticks to readings: readings are first
 reduced to the latest per (station, bucket) -- a plain aggregation with a
 map-side combine, so a station with a large share of the messages is spread
-over many tasks -- and the few non-empty buckets are then carried forward and
-expanded into their run of ticks. Window partitions therefore hold one row per
-non-empty bucket of a station (bounded by its time span), never its messages.
+over many tasks -- and the non-empty buckets are then carried forward and
+expanded into their run of ticks.
+
+Carrying forward is blocked: buckets are windowed per (station, block of
+``block_ticks`` ticks), and what a block needs from earlier ones (the latest
+reading of each sensor, the next non-empty bucket) comes from one summary row
+per block, scanned per station. So no window partition holds more than one
+block of buckets, and the per-station scan holds one row per non-empty block.
 """
 
 from __future__ import annotations
@@ -21,19 +26,22 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 TICK_SECONDS = 15
 FRESH_SECONDS = 35
+# Ticks per carry-forward block: one day of 15 s ticks.
+BLOCK_TICKS = 5760
 
 
 def floor_div(value: Column, step: int) -> Column:
-    """Exact floor of ``value / step`` for long microsecond counts."""
+    """Exact floor of ``value / step`` for long values (negative ones too)."""
     return ((value - F.pmod(value, F.lit(step))) / F.lit(step)).cast("long")
 
 
 def ceil_div(value: Column, step: int) -> Column:
-    """Exact ceiling of ``value / step`` for long microsecond counts."""
+    """Exact ceiling of ``value / step`` for long values."""
     return floor_div(value + F.lit(step - 1), step)
 
 
-def tick_state(readings: DataFrame, tick_s: int = TICK_SECONDS) -> DataFrame:
+def tick_state(readings: DataFrame, tick_s: int = TICK_SECONDS,
+               block_ticks: int = BLOCK_TICKS) -> DataFrame:
     """One row per station and tick with the latest visible readings.
 
     ``readings`` has the columns of ``parse_sensor_messages``. Output columns:
@@ -41,6 +49,7 @@ def tick_state(readings: DataFrame, tick_s: int = TICK_SECONDS) -> DataFrame:
     ``rain`` are structs ``(us, seq, category, is_empty)`` of the latest
     visible reading (NULL if none) and ``crit`` is the latest visible critical
     reading whose category is active or cleared, ``(us, seq, category, distance_cm)``.
+    Structs compare by ``(us, seq)`` first, so the greatest one is the latest.
     """
     step = tick_s * MICROS
     r = (readings
@@ -53,18 +62,33 @@ def tick_state(readings: DataFrame, tick_s: int = TICK_SECONDS) -> DataFrame:
         F.max(F.when(F.col("sensor") == "water", reading)).alias("w"),
         F.max(F.when(F.col("sensor") == "rain", reading)).alias("r"),
         F.max(F.when(known_critical, F.struct("us", "seq", "category", "distance_cm"))).alias("c"),
-        F.max("us").alias("max_us")))
+        F.max("us").alias("max_us"))
+        .withColumn("block", floor_div(F.col("bucket"), block_ticks)))
 
+    # One row per (station, block): what later blocks carry in.
+    per_block = per_bucket.groupBy("station_id", "block").agg(
+        F.max("w").alias("bw"), F.max("r").alias("br"), F.max("c").alias("bc"),
+        F.min("bucket").alias("first_bucket"), F.max("max_us").alias("block_max_us"))
     by_station = Window.partitionBy("station_id")
-    running = by_station.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = by_station.orderBy("bucket")
-    filled = per_bucket.select(
+    blocks = by_station.orderBy("block")
+    before = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(
+        "station_id", "block",
+        F.max("bw").over(before).alias("cw"),
+        F.max("br").over(before).alias("cr"),
+        F.max("bc").over(before).alias("cc"),
+        F.lead("first_bucket").over(blocks).alias("next_block_bucket"),
+        floor_div(F.max("block_max_us").over(by_station), step).alias("last_tick"))
+
+    in_block = Window.partitionBy("station_id", "block").orderBy("bucket")
+    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = per_bucket.join(carry, ["station_id", "block"]).select(
         "station_id", "bucket",
-        F.last("w", ignorenulls=True).over(running).alias("water"),
-        F.last("r", ignorenulls=True).over(running).alias("rain"),
-        F.last("c", ignorenulls=True).over(running).alias("crit"),
-        F.lead("bucket").over(ordered).alias("next_bucket"),
-        floor_div(F.max("max_us").over(by_station), step).alias("last_tick"))
+        F.coalesce(F.last("w", ignorenulls=True).over(running), F.col("cw")).alias("water"),
+        F.coalesce(F.last("r", ignorenulls=True).over(running), F.col("cr")).alias("rain"),
+        F.coalesce(F.last("c", ignorenulls=True).over(running), F.col("cc")).alias("crit"),
+        F.coalesce(F.lead("bucket").over(in_block), F.col("next_block_bucket")).alias("next_bucket"),
+        "last_tick")
     end = F.least(F.coalesce(F.col("next_bucket") - 1, F.col("last_tick")), F.col("last_tick"))
     ticks = (filled.filter(F.col("bucket") <= end)
              .withColumn("tick_idx", F.explode(F.sequence(F.col("bucket"), end))))
@@ -104,9 +128,10 @@ def with_status(state: DataFrame, fresh_s: int = FRESH_SECONDS) -> DataFrame:
             .withColumn("analyse", F.coalesce(analyse, F.lit(False))))
 
 
-def latest_sensor_state(readings: DataFrame, tick_s: int = TICK_SECONDS) -> DataFrame:
+def latest_sensor_state(readings: DataFrame, tick_s: int = TICK_SECONDS,
+                        block_ticks: int = BLOCK_TICKS) -> DataFrame:
     """Latest water and rain reading of every station at each tick."""
-    s = tick_state(readings, tick_s)
+    s = tick_state(readings, tick_s, block_ticks)
     return s.select(
         "station_id", "tick",
         F.timestamp_micros(F.col("water.us")).alias("water_ts"),
