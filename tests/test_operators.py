@@ -232,3 +232,35 @@ def test_upsert_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     a = {r.name: r for r in once.collect()}
     assert a["A"].slope is None and a["A"].batch_id == 1 and " A" in a
+
+
+def _throttle_by_hand(rows, every_us=10_000_000):
+    """Sequential publish rule over one station's (us, seq) rows."""
+    rows = sorted(set(rows))
+    ref, out = rows[0][0], []
+    for us, seq in rows:
+        if us >= ref + every_us:
+            out.append(seq)
+            ref = us
+    return out
+
+
+def test_throttle_matches_sequential_rule(spark):
+    rng = np.random.default_rng(11)
+    base = dt.datetime(2024, 3, 1, 22, 59, 50)
+    rows, want = [], []
+    for station in (1, 2, 3):
+        gaps = rng.choice([0, 50_000, 1_500_000, 9_999_999, 10_000_000, 40_000_000, 700_000_000],
+                          size=900, p=[0.05, 0.3, 0.3, 0.1, 0.1, 0.14, 0.01])
+        us = np.cumsum(gaps) + station * 7_000_000
+        # Samples just before and after the hour boundaries of the span.
+        us = np.concatenate([us, [3_599_999_999 + 10_000_000 - 1, 3_600_000_000 + 10_000_000]])
+        seqs = rng.permutation(len(us))
+        pairs = list(zip(us.tolist(), seqs.tolist()))
+        # Repeated deliveries are exact copies.
+        pairs += pairs[:25]
+        want += [(station, s) for s in _throttle_by_hand(pairs)]
+        rows += [(station, base + dt.timedelta(microseconds=u), s, 1000, False) for u, s in pairs]
+    samples = spark.createDataFrame(rows, "station_id long, ts timestamp, seq long, echo_us long, rain_contact boolean")
+    got = sorted((r.station_id, r.seq) for r in sensors.throttle_readings(samples).collect())
+    assert got == sorted(want)
