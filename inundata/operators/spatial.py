@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inundata.functions import geometry as geo
@@ -23,6 +23,8 @@ from inundata.functions.projection import UTM22S, TransverseMercator
 ALERT_RADII = (200, 300, 500)
 CELL_M = 500.0
 MAX_PIECE_M = 500.0
+# Levels of the containment grid; the coarsest cells are CELL_M * 2**23 (over 4,000,000 km) wide.
+CONTAIN_LEVELS = 24
 
 
 def dedupe_features(features: DataFrame) -> DataFrame:
@@ -93,8 +95,9 @@ def project_points(points: DataFrame, lon: str = "lon", lat: str = "lat",
             .withColumn("x", x).withColumn("y", y))
 
 
-def _cell(v, cell: float):
-    return F.floor(v / F.lit(cell)).cast("long")
+def _cell(v, cell):
+    side = cell if isinstance(cell, Column) else F.lit(cell)
+    return F.floor(v / side).cast("long")
 
 
 def _nearby_cells(points: DataFrame, reach: float, cell: float) -> DataFrame:
@@ -128,16 +131,32 @@ def radius_pairs(points: DataFrame, valid: DataFrame, radii: tuple[int, ...] = A
     seg_rows = joined.select("poi_id", "feature_id", "layer", F.col("d").alias("distance_m"),
                              *[inside[r].alias(f"inside_{r}") for r in radii])
 
-    # Containment: candidates share the point's cell with a cell of the polygon's bounds.
+    # Containment on a grid of levels: cells at level k are cell * 2**k wide,
+    # and each polygon uses the first level whose cells are as wide as its
+    # bounds, so it covers at most 2 x 2 cells however large it is. Points look
+    # in their own cell at every level. Vertex arrays join only the candidates.
     polys = valid.filter(F.col("valid") & F.col("geom_type").isin(*geo.POLYGON_TYPES))
-    pcx = F.sequence(_cell(F.col("xmin"), cell), _cell(F.col("xmax"), cell))
-    pcy = F.sequence(_cell(F.col("ymin"), cell), _cell(F.col("ymax"), cell))
-    poly_cells = (polys.select("feature_id", "layer", "mparts", "xmin", "ymin", "xmax", "ymax",
-                               F.explode(pcx).alias("cx"), F.col("ymin").alias("_y0"))
-                  .withColumn("cy", F.explode(pcy)).drop("_y0"))
-    own = points.select("poi_id", "x", "y", _cell(F.col("x"), cell).alias("cx"),
-                        _cell(F.col("y"), cell).alias("cy"))
-    inside_poly = (own.join(poly_cells, ["cx", "cy"])
+    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    level = F.least(F.lit(CONTAIN_LEVELS - 1),
+                    F.greatest(F.lit(0), F.ceil(F.log2(extent / F.lit(cell))).cast("int")))
+    sized = polys.select("feature_id", level.alias("level")).withColumn(
+        "_side", F.pow(F.lit(2.0), F.col("level")) * F.lit(cell))
+    boxes = polys.select("feature_id", "xmin", "ymin", "xmax", "ymax")
+    sized = sized.join(boxes, "feature_id")
+    poly_cells = (sized.select("feature_id", "level", "ymin", "ymax", "_side",
+                               F.explode(F.sequence(_cell(F.col("xmin"), F.col("_side")),
+                                                    _cell(F.col("xmax"), F.col("_side")))).alias("cx"))
+                  .select("feature_id", "level",
+                          F.explode(F.sequence(_cell(F.col("ymin"), F.col("_side")),
+                                               _cell(F.col("ymax"), F.col("_side")))).alias("cy"), "cx"))
+    levels = F.sequence(F.lit(0), F.lit(CONTAIN_LEVELS - 1))
+    own = (points.select("poi_id", "x", "y", F.explode(levels).alias("level"))
+           .withColumn("_side", F.pow(F.lit(2.0), F.col("level")) * F.lit(cell))
+           .select("poi_id", "x", "y", "level", _cell(F.col("x"), F.col("_side")).alias("cx"),
+                   _cell(F.col("y"), F.col("_side")).alias("cy")))
+    candidates = own.join(poly_cells, ["level", "cx", "cy"]).select("poi_id", "x", "y", "feature_id")
+    inside_poly = (candidates.join(polys.select("feature_id", "layer", "mparts", "xmin", "ymin", "xmax", "ymax"),
+                                   "feature_id")
                    .filter((F.col("x") >= F.col("xmin")) & (F.col("x") <= F.col("xmax")) &
                            (F.col("y") >= F.col("ymin")) & (F.col("y") <= F.col("ymax")))
                    .filter(F.expr(geo.even_odd_contains("mparts", "x", "y")))

@@ -41,7 +41,7 @@ def ceil_div(value: Column, step: int) -> Column:
 
 
 def tick_state(readings: DataFrame, tick_s: int = TICK_SECONDS,
-               block_ticks: int = BLOCK_TICKS) -> DataFrame:
+               block_ticks: int = BLOCK_TICKS, seed: DataFrame | None = None) -> DataFrame:
     """One row per station and tick with the latest visible readings.
 
     ``readings`` has the columns of ``parse_sensor_messages``. Output columns:
@@ -50,6 +50,11 @@ def tick_state(readings: DataFrame, tick_s: int = TICK_SECONDS,
     visible reading (NULL if none) and ``crit`` is the latest visible critical
     reading whose category is active or cleared, ``(us, seq, category, distance_cm)``.
     Structs compare by ``(us, seq)`` first, so the greatest one is the latest.
+
+    ``seed`` (``station_id, bucket, w, r, c, max_us``) stands for readings
+    before ``readings`` start: one row per station with its latest readings up
+    to the tick ``bucket``. Ticks then run from that bucket, as they would over
+    the whole history, so a recomputation can start at any tick.
     """
     step = tick_s * MICROS
     r = (readings
@@ -58,11 +63,17 @@ def tick_state(readings: DataFrame, tick_s: int = TICK_SECONDS,
          .withColumn("bucket", ceil_div(F.col("us"), step)))
     reading = F.struct("us", "seq", "category", "is_empty")
     known_critical = (F.col("sensor") == "critical") & F.col("category").isin("active", "cleared")
+    r = r.select(
+        "station_id", "bucket",
+        F.when(F.col("sensor") == "water", reading).alias("w"),
+        F.when(F.col("sensor") == "rain", reading).alias("r"),
+        F.when(known_critical, F.struct("us", "seq", "category", "distance_cm")).alias("c"),
+        F.col("us").alias("max_us"))
+    if seed is not None:
+        r = r.unionByName(seed.select("station_id", "bucket", "w", "r", "c", "max_us"))
     per_bucket = (r.groupBy("station_id", "bucket").agg(
-        F.max(F.when(F.col("sensor") == "water", reading)).alias("w"),
-        F.max(F.when(F.col("sensor") == "rain", reading)).alias("r"),
-        F.max(F.when(known_critical, F.struct("us", "seq", "category", "distance_cm"))).alias("c"),
-        F.max("us").alias("max_us"))
+        F.max("w").alias("w"), F.max("r").alias("r"), F.max("c").alias("c"),
+        F.max("max_us").alias("max_us"))
         .withColumn("block", floor_div(F.col("bucket"), block_ticks)))
 
     # One row per (station, block): what later blocks carry in.
