@@ -139,10 +139,8 @@ def radius_pairs(points: DataFrame, valid: DataFrame, radii: tuple[int, ...] = A
     extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     level = F.least(F.lit(CONTAIN_LEVELS - 1),
                     F.greatest(F.lit(0), F.ceil(F.log2(extent / F.lit(cell))).cast("int")))
-    sized = polys.select("feature_id", level.alias("level")).withColumn(
-        "_side", F.pow(F.lit(2.0), F.col("level")) * F.lit(cell))
-    boxes = polys.select("feature_id", "xmin", "ymin", "xmax", "ymax")
-    sized = sized.join(boxes, "feature_id")
+    sized = (polys.select("feature_id", "xmin", "ymin", "xmax", "ymax", level.alias("level"))
+             .withColumn("_side", F.pow(F.lit(2.0), F.col("level")) * F.lit(cell)))
     poly_cells = (sized.select("feature_id", "level", "ymin", "ymax", "_side",
                                F.explode(F.sequence(_cell(F.col("xmin"), F.col("_side")),
                                                     _cell(F.col("xmax"), F.col("_side")))).alias("cx"))
