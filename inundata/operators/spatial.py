@@ -148,7 +148,9 @@ def radius_pairs(points: DataFrame, valid: DataFrame, radii: tuple[int, ...] = A
                           F.explode(F.sequence(_cell(F.col("ymin"), F.col("_side")),
                                                _cell(F.col("ymax"), F.col("_side")))).alias("cy"), "cx"))
     levels = F.sequence(F.lit(0), F.lit(CONTAIN_LEVELS - 1))
+    used = sized.select("level").distinct()
     own = (points.select("poi_id", "x", "y", F.explode(levels).alias("level"))
+           .join(used, "level", "left_semi")
            .withColumn("_side", F.pow(F.lit(2.0), F.col("level")) * F.lit(cell))
            .select("poi_id", "x", "y", "level", _cell(F.col("x"), F.col("_side")).alias("cx"),
                    _cell(F.col("y"), F.col("_side")).alias("cy")))
