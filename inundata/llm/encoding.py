@@ -25,7 +25,7 @@ class TextEncoder:
     every tokenizer whose pre-tokenizer starts a new piece at a single space.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -37,19 +37,14 @@ class TextEncoder:
         if not text or text[0] == " " or text[-1] == " " or WIDE_SPACE.search(text):
             return _packed(self._encode([text])[0].ids)
         first, *rest = text.split(" ")
-        try:
-            found = [self._known[word] for word in rest]
-        except KeyError:
-            self._learn(rest)
-            found = [self._known[word] for word in rest]
-        return b"".join([_packed(self._encode([first])[0].ids), *found])
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self._known) > self._max_words:
-            self._known.clear()
-        new = [word for word in dict.fromkeys(words) if word not in self._known]
-        for word, found in zip(new, self._encode([" " + word for word in new]), strict=True):
-            self._known[word] = _packed(found.ids)
+        if new := set(rest).difference(self._known):
+            if len(self._known) + len(new) > self._max_words:
+                self._known.clear()
+                new = set(rest)
+            new = list(new)
+            for word, found in zip(new, self._encode([" " + word for word in new]), strict=True):
+                self._known[word] = _packed(found.ids)
+        return b"".join([_packed(self._encode([first])[0].ids), *map(self._known.__getitem__, rest)])
 
 
 def _packed(ids: list[int]) -> bytes:
