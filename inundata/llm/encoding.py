@@ -3,15 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache, partial
 from struct import pack
 
-#: Spaces with white space on either side. Elsewhere a pre-tokenizer that splits at white space starts a
-#: new piece at each space, so the parts between spaces can be encoded on their own and joined again.
-WIDE_SPACE = re.compile(r" (?:(?<=\s )|(?=\s))")
-
-
 def tokenizer_path(folder: str | None, name: str) -> str:
     """Path of a tokenizer file; the folder defaults to the TOKENIZER_DIR environment variable."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -34,17 +28,22 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if not text or text[0] == " " or text[-1] == " " or WIDE_SPACE.search(text):
-            return _packed(self._encode([text])[0].ids)
-        first, *rest = text.split(" ")
-        if new := set(rest).difference(self._known):
-            if len(self._known) + len(new) > self._max_words:
-                self._known.clear()
-                new = set(rest)
-            new = list(new)
-            for word, found in zip(new, self._encode([" " + word for word in new]), strict=True):
-                self._known[word] = _packed(found.ids)
-        return b"".join([_packed(self._encode([first])[0].ids), *map(self._known.__getitem__, rest)])
+        words = text.split(" ")
+        words[0] = " " + words[0]  # the text's first word has no space before it, and so its own ids
+        if new := set(words).difference(self._known):
+            bare = [word.removeprefix(" ") for word in new]
+            if not all(bare) or any(word[0].isspace() or word[-1].isspace() for word in bare):
+                return _packed(self._encode([text])[0].ids)  # runs of white space are encoded together
+            self._learn(new, words)
+        return b"".join(map(self._known.__getitem__, words))
+
+    def _learn(self, new: set[str], words: list[str]) -> None:
+        if len(self._known) + len(new) > self._max_words:
+            self._known.clear()
+            new = set(words)
+        parts = [word[1:] if word[0] == " " else " " + word for word in new]
+        for word, found in zip(new, self._encode(parts), strict=True):
+            self._known[word] = _packed(found.ids)
 
 
 def _packed(ids: list[int]) -> bytes:
