@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from inundata.llm.storage import read_table
 
 FEATURES = 1 << 15
+#: Length of every feature vector; a longer one lets the fit settle in fewer steps.
+LENGTH = 5.0
 # ASCII letters and digits, and all bytes of other characters: what remains of a word is its punctuation.
 ALPHANUMERIC = bytes(b for b in range(256) if b > 127 or chr(b).isalnum())
 
@@ -31,7 +33,7 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     capitals = sum(word.isupper() for word in words)
     names = [*counts, *marks, b"  upper"]
     values = np.array([*counts.values(), *marks.values(), capitals], np.float64)
-    return np.array([crc32(name) % FEATURES for name in names]), values / max(1.0, np.linalg.norm(values))
+    return np.array([crc32(name) % FEATURES for name in names]), LENGTH * values / max(1.0, np.linalg.norm(values))
 
 
 class GradeModel:

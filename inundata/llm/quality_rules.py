@@ -84,7 +84,8 @@ def learn_ratios(docs: DataFrame, trusted: DataFrame, trusted_documents: int = 2
     """One row with ``ratios``: per bucket, the log-likelihood ratio of trusted text against the corpus.
 
     ``docs(doc_id, text)`` are all counted. Of ``trusted(doc_id)`` at most ``trusted_documents`` are the
-    target, those with the smallest hash. Both distributions get half a count per bucket.
+    target, those with the smallest hash. The trusted count of a bucket is compared with the one to expect from
+    the corpus, half a count added to both, so that rare buckets say little.
     """
     target = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_documents)
     marked = docs.join(F.broadcast(target.withColumn("target", F.lit(1))), "doc_id", "left")
@@ -94,7 +95,8 @@ def learn_ratios(docs: DataFrame, trusted: DataFrame, trusted_documents: int = 2
     table = every.agg(
         F.array_sort(F.collect_list(F.struct("bucket", "trusted", "all"))).alias("rows"), F.sum("trusted").alias("n_trusted"), F.sum("all").alias("n_all")
     )
-    ratio = lambda row: F.log((row.trusted + 0.5) / (F.col("n_trusted") + BUCKETS / 2)) - F.log((row["all"] + 0.5) / (F.col("n_all") + BUCKETS / 2))
+    expected = lambda row: F.col("n_trusted") * row["all"] / F.greatest("n_all", F.lit(1))
+    ratio = lambda row: F.log(row.trusted + 0.5) - F.log(expected(row) + 0.5)
     return table.select(F.transform("rows", ratio).alias("ratios"))
 
 
