@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inundata.llm.storage import read_table
+from inundata.llm.storage import rated_texts, read_table
 
 FEATURES = 1 << 15
 #: Length of every feature vector; a longer one lets the fit settle in fewer steps.
@@ -86,18 +86,10 @@ def fit(texts: list[bytes], grades: list[int], rounds: int = 200, rate: float =
     return GradeModel(state[:FEATURES], np.cumsum(np.r_[cuts[0], np.exp(cuts[1:])]))
 
 
-def learn_grades(rated: DataFrame, texts: int = 10_000, longest_bytes: int = 100_000_000) -> GradeModel:
-    """Fits on at most ``texts`` rows of ``rated(text, grade)``, those with the smallest hash; null grades are left out.
-
-    The sample also ends where its texts would exceed ``longest_bytes`` together.
-    """
-    rows = rated.where("grade is not null").select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), "grade")
-    chosen, size = [], 0
-    for row in rows.orderBy(F.xxhash64("text"), "grade").limit(texts).toLocalIterator():
-        if (size := size + len(row.text)) > longest_bytes:
-            break
-        chosen.append((bytes(row.text), row.grade))
-    return fit([text for text, _ in chosen], [grade for _, grade in chosen])
+def learn_grades(docs: DataFrame, ratings: DataFrame, texts: int = 10_000) -> GradeModel:
+    """Fits on at most ``texts`` documents with a row in ``ratings(doc_id, rating)``; null ratings are left out."""
+    rows = rated_texts(docs, ratings, texts).select(F.col("text").cast("binary"), "rating").collect()
+    return fit([bytes(row.text) for row in rows], [row.rating for row in rows])
 
 
 def _graded(model: Broadcast):
@@ -128,8 +120,8 @@ def document_grades(spark: SparkSession, tables: str, least_probability: float =
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     grade = F.when(F.col("quality") > 0, F.when(F.col("toxic") > 0, 1).otherwise(2)).when(F.col("quality") == 0, 0)
-    ratings = read_table(spark, tables, "labels").where(~held_out).select("doc_id", grade.alias("grade"))
-    graded = grade_texts(docs, learn_grades(docs.join(ratings, "doc_id")), "grades")
+    ratings = read_table(spark, tables, "labels").where(~held_out).select("doc_id", grade.alias("rating"))
+    graded = grade_texts(docs, learn_grades(docs, ratings), "grades")
     tail = F.col("grades.tails")[0]
     return graded.select(
         "doc_id", held_out.alias("held_out"), F.col("grades.expected").alias("expected_grade"), tail.alias("tail_probability"), (tail >= least_probability).alias("kept")

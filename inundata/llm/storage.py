@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inundata.session import work_dir
 
@@ -20,6 +21,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def rated_texts(docs: DataFrame, ratings: DataFrame, most: int) -> DataFrame:
+    """(text, rating) of at most ``most`` documents, from ``ratings(doc_id, rating)`` without nulls.
+
+    Those with the smallest hash of their id are taken. So few ids can be sent to every task, and the
+    texts of the corpus stay where they are.
+    """
+    chosen = ratings.dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "rating")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder that the driver and all executors share, already made."""
     folder = work_dir(spark, name)

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inundata.llm.storage import read_table, settled
+from inundata.llm.storage import rated_texts, read_table, settled
 
 # Cyrillic and Greek letters and the Latin letters they look like.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝαορντκι", "aeopcyxijsdhqwaopvtki"))
@@ -73,44 +73,57 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.slope * (math.log(self.density(text) + SMALLEST) - self.centre)))))
 
 
-def learn_lexicon(texts: DataFrame, size: int = 40, longest: int = 12, least_share: float = 0.02, examples: int = 20_000) -> Lexicon:
-    """A lexicon from ``texts(text, toxic)``; rows without a label are left out, and copies of a text count once.
+def count_terms(texts: DataFrame, longest: int, among: Broadcast | None = None) -> DataFrame:
+    """(term, texts, n) per word beginning of 4 to ``longest`` letters: texts that have it, and occurrences."""
 
-    Word beginnings of 4 to ``longest`` letters are counted over all labelled texts. Those in at least 3
-    toxic texts and ``least_share`` of them, and over e times as common there as elsewhere, are ranked by
-    the evidence. A term does not enter if its beginning or continuation is already in. The scale of the
-    score is fitted on at most ``examples`` texts of each label, those with the smallest hash.
-    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, times = Counter(), Counter()
+
+        def result() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"term": [*found], "texts": [*found.values()], "n": [times[term] for term in found]})
 
-    @F.arrow_udf("array<struct<term: string, n: long>>")
-    def terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("term", pa.string()), ("n", pa.int64())]))
         for batch in batches:
-            counts = [Counter(word[:n] for word in fold(text).split() for n in range(4, min(longest, len(word)) + 1)) for text in batch.to_pylist()]
-            yield pa.array([[{"term": term, "n": n} for term, n in count.items()] for count in counts], kind)
-
-    labelled = texts.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).alias("toxic"))
-    labelled = settled(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    side = lambda column, toxic: F.sum(F.when(F.col("toxic") == toxic, column).otherwise(0))
-    texts_of = {toxic: labelled.where(F.col("toxic") == toxic).count() for toxic in (True, False)}
-    counted = labelled.select("toxic", F.explode(terms("text")).alias("t")).select("toxic", "t.term", "t.n")
-    counted = counted.groupBy("term").agg(
-        side(F.lit(1), True).alias("toxic_texts"), side(F.lit(1), False).alias("clean_texts"), side(F.col("n"), True).alias("toxic_n"), side(F.col("n"), False).alias("clean_n")
-    )
-    share = lambda column, toxic: (F.col(column) + 0.5) / (texts_of[toxic] + 1)
-    ranked = counted.where(F.col("toxic_texts") >= max(3, least_share * texts_of[True])).select(
-        "term", "toxic_texts", F.log(share("toxic_n", True) / share("clean_n", False)).alias("weight")
-    ).withColumn("evidence", F.col("toxic_texts") * F.col("weight"))
-    best = ranked.where("weight > 1").orderBy(F.desc("evidence"), F.desc(F.length("term")), "term").limit(20 * size).collect()
+            for text in batch.column(0).to_pylist():
+                own = Counter(word[:n] for word in fold(text).split() for n in range(4, min(longest, len(word)) + 1))
+                terms = own.keys() if among is None else own.keys() & among.value
+                found.update(terms)
+                for term in terms:
+                    times[term] += own[term]
+                if len(found) > 100_000:
+                    yield result()
+                    found, times = Counter(), Counter()
+        if found:
+            yield result()
+
+    parts = texts.select("text").mapInArrow(count, "term string, texts long, n long")
+    return parts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("n").alias("n"))
+
+
+def learn_lexicon(texts: DataFrame, size: int = 40, longest: int = 12, least_share: float = 0.02, examples: int = 20_000) -> Lexicon:
+    """A lexicon from ``texts(text, rating)``, rating above 0 for toxic; copies of a text count once.
+
+    Word beginnings of 4 to ``longest`` letters that are in at least 3 toxic texts and ``least_share`` of
+    them are candidates. Those over seven times as common there as elsewhere are ranked by the evidence. A
+    term does not enter if its beginning or continuation is already in. The scale of the score is fitted
+    on at most ``examples`` texts of each kind, those with the smallest hash. Without toxic texts the lexicon is empty.
+    """
+    labelled = settled(texts.groupBy("text").agg((F.max("rating") > 0).alias("toxic")))
+    toxic, clean = labelled.where("toxic"), labelled.where("not toxic")
+    context, n_toxic = texts.sparkSession.sparkContext, toxic.count()
+    # A text has few thousand terms, and so at most some 1 / least_share times as many are in that share of texts.
+    common = {row.term: row for row in count_terms(toxic, longest).where(F.col("texts") >= max(3, least_share * n_toxic)).collect()}
+    elsewhere = {row.term: row.n for row in count_terms(clean, longest, context.broadcast(frozenset(common))).collect()}
+    per_clean = n_toxic / max(1, clean.count())
+    weight = {term: math.log((row.n + 0.5) / (elsewhere.get(term, 0) * per_clean + 0.5)) for term, row in common.items()}
     weights: dict[str, float] = {}
-    for row in best:
-        if len(weights) < size and not any(row.term.startswith(term) or term.startswith(row.term) for term in weights):
-            weights[row.term] = row.weight
+    for term in sorted((t for t in weight if weight[t] > 2), key=lambda t: (-common[t].texts * weight[t], -len(t), t)):
+        if len(weights) < size and not any(term.startswith(known) or known.startswith(term) for known in weights):
+            weights[term] = weight[term]
     lexicon = Lexicon(weights)
-    density = _scores(texts.sparkSession.sparkContext.broadcast(lexicon), "density")
+    density = _scores(context.broadcast(lexicon), "density")
     points = [
-        [row[0] for row in labelled.where(F.col("toxic") == toxic).orderBy(F.xxhash64("text")).limit(examples).select(density("text")).collect()]
-        for toxic in (True, False)
+        [row.density for row in side.select(F.xxhash64("text").alias("hash"), density("text").alias("density")).orderBy("hash").limit(examples).collect()]
+        for side in (toxic, clean)
     ]
     lexicon.slope, lexicon.centre = fit_scale(*points)
     return lexicon
@@ -146,13 +159,13 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, result: str, text_column: str
     return docs.withColumn(result, _scores(docs.sparkSession.sparkContext.broadcast(lexicon))(text_column))
 
 
-def document_toxicity(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
-    """Toxicity of every document by a lexicon learned from two thirds of the labelled ones.
+def document_toxicity(spark: SparkSession, tables: str, threshold: float = 0.7, most_labels: int = 50_000) -> DataFrame:
+    """Toxicity of every document by a lexicon learned from at most ``most_labels`` of the labelled ones.
 
     ``held_out`` marks the third whose labels are not used: crc32 of the id, as text, leaves 1 when divided by 3.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    labels = read_table(spark, tables, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_texts(docs, learn_lexicon(docs.join(labels, "doc_id")), "score")
+    ratings = read_table(spark, tables, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("rating"))
+    scored = score_texts(docs, learn_lexicon(rated_texts(docs, ratings, most_labels)), "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

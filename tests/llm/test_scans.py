@@ -58,11 +58,11 @@ def test_lexicon_on_held_out_texts(spark):
     random.seed(7)
     words = [f"w{chr(97 + i)}{chr(97 + j)}er" for i in range(20) for j in range(20)]
     say = lambda bad: " ".join(random.choices(words, k=60) + ["vermin"] * 2 * bad)
-    rows = [(say(i % 5 == 0), int(i % 5 == 0)) for i in range(400)] + [(None, 0), ("unlabelled", None)]
-    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    rows = [(say(i % 5 == 0), int(i % 5 == 0)) for i in range(400)] + [("", 0)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, rating int"))
     assert "vermin" in lexicon.weights
     assert lexicon.score(say(True)) > 0.7 > 0.3 > lexicon.score(say(False))
-    assert toxicity.learn_lexicon(spark.createDataFrame([], "text string, toxic int")).score("vermin") < 0.7
+    assert toxicity.learn_lexicon(spark.createDataFrame([], "text string, rating int")).score("vermin") < 0.7
 
 
 def test_text_statistics_by_brute_force(spark):
