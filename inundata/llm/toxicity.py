@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from inundata.llm.storage import rated_texts, read_table, settled
 
 # Cyrillic and Greek letters and the Latin letters they look like.
-LOOKALIKES = dict(zip("аеорсухіјѕԁһԛԝαορντκι", "aeopcyxijsdhqwaopvtki"))
-# Digits and signs written for letters, folded only inside words that also have letters.
+LOOKALIKES = str.maketrans("аеорсухіјѕԁһԛԝαορντκι", "aeopcyxijsdhqwaopvtki")
+OTHER_ALPHABETS = re.compile("[\u0370-\u052f]")
+# Digits and signs written for letters, folded only next to letters.
 SUBSTITUTES = str.maketrans("0134578@$", "oieastbas")
-DISGUISED = re.compile(r"\S*(?:[^\W\d_][0134578@$]|[0134578@$][^\W\d_])\S*")
+DISGUISED = re.compile("[0134578@$]+")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 #: Added to a density before its logarithm.
@@ -37,11 +38,19 @@ EXCEPTIONS = ("trash can", "trash bag", "trash collection", "stupid mistake of m
 
 def fold(text: str) -> str:
     """Lower-case words of letters only, each after one space, with disguises undone."""
-    text = unicodedata.normalize("NFKC", text).lower().translate(str.maketrans(LOOKALIKES))
-    text = DISGUISED.sub(lambda m: m[0].translate(SUBSTITUTES), text)
+    text = unicodedata.normalize("NFKC", text).lower()
+    if OTHER_ALPHABETS.search(text):
+        text = text.translate(LOOKALIKES)
+    text = DISGUISED.sub(_undisguised, text)
     return f" {NOT_LETTERS.sub(' ', text).strip()} "
 
 
+def _undisguised(match: re.Match) -> str:
+    """Letters for digits and signs that stand next to a letter; others stay."""
+    a, b = match.span()
+    return match[0].translate(SUBSTITUTES) if match.string[max(0, a - 1) : a].isalpha() or match.string[b : b + 1].isalpha() else match[0]
+
+
 class Lexicon:
     """Weights of word beginnings, and how a text's weighted density becomes a score from 0 to 1."""
 
