@@ -46,9 +46,22 @@ def _category(raw: Column, codes: dict[str, str]) -> Column:
         .otherwise(_lookup(raw, codes))
 
 
+# Strict JSON: double quotes only, and no NaN or infinity for numbers.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def with_payload_shape(df: DataFrame) -> DataFrame:
-    """Add ``_keys``: the object's keys, [] for ``{}``, NULL for anything that is not an object."""
-    return df.withColumn("_keys", F.json_object_keys(F.col("payload")))
+    """Add ``_json``, whether the payload is exactly one JSON value, and ``_keys``.
+
+    ``_keys`` holds an object's keys, [] for ``{}``, and NULL for anything else.
+    Parsers stop at the end of the first value, so the payload is read as the
+    first of two array elements: text behind the value then breaks the array.
+    """
+    pair = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"end"]')), "array<string>", STRICT_JSON)
+    df = df.withColumn("_pair", pair)
+    single = F.coalesce((F.size("_pair") == 2) & (F.get("_pair", F.lit(1)) == "end"), F.lit(False))
+    return df.withColumn("_json", single).withColumn(
+        "_keys", F.when(F.col("_json"), F.json_object_keys(F.col("payload")))).drop("_pair")
 
 
 def inbound(messages: DataFrame) -> DataFrame:
@@ -74,7 +87,7 @@ def parse_sensor_messages(messages: DataFrame) -> DataFrame:
                 .otherwise(_lookup(F.upper(F.col("raw_category")), CRITICAL_CODES)))
     # Only a JSON number counts as a distance; a quoted number or other text is NULL.
     distance = F.when(F.col("sensor") == "critical",
-                      F.from_json("payload", "distance_cm double").getField("distance_cm"))
+                      F.from_json("payload", "distance_cm double", STRICT_JSON).getField("distance_cm"))
     return (df.withColumn("category", category)
             .withColumn("distance_cm", distance)
             .withColumn("is_empty", F.size("_keys") == 0)
@@ -84,8 +97,7 @@ def parse_sensor_messages(messages: DataFrame) -> DataFrame:
 def sensor_message_rejects(messages: DataFrame) -> DataFrame:
     """Inbound messages that give no reading, with ``reason`` not_json or not_object."""
     df = with_payload_shape(inbound(messages)).filter(F.col("_keys").isNull())
-    parsed = F.expr("try_parse_json(payload)")
-    reason = F.when(parsed.isNull(), F.lit("not_json")).otherwise(F.lit("not_object"))
+    reason = F.when(F.col("_json"), F.lit("not_object")).otherwise(F.lit("not_json"))
     return df.select("station_id", "seq", "ts", "kind", reason.alias("reason"), "payload")
 
 

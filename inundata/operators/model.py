@@ -41,7 +41,7 @@ def usable_points(points: DataFrame, features: list[str] = FEATURES, key: str =
 
 
 def test_quotas(points: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Test rows per class: ceil(share * n) shared by largest remainder.
+    """Test rows per class: share * n of the class, rounded by largest remainder to ceil(share * all).
 
     Output: ``is_flooded, n, quota``. Runs on the per-class counts only.
     """
@@ -49,7 +49,7 @@ def test_quotas(points: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     total = Window.partitionBy()
     df = counts.withColumn("_total", F.sum("n").over(total))
     test_total = F.ceil(F.lit(test_share) * F.col("_total"))
-    exact = test_total * F.col("n") / F.col("_total")
+    exact = F.lit(test_share) * F.col("n")
     df = (df.withColumn("_t", test_total).withColumn("_floor", F.floor(exact))
           .withColumn("_rem", exact - F.floor(exact)))
     df = df.withColumn("_left", F.col("_t") - F.sum("_floor").over(total))

@@ -93,13 +93,12 @@ def impact_tables(spark: SparkSession, root: str, located_only: bool = True) ->
         impact.building_exposure(p, valid, base),
         impact.road_length_exposure(p, base),
         impact.river_exposure(p, valid, base),
-        impact.top_road_types(p, valid),
         impact.road_asset_exposure(p, valid, base),
         valid)
 
 
 def poi_impact_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Building, road and river exposure with one sentence per layer."""
+    """Building, road and river exposure with advice per layer."""
     return impact_tables(spark, root)
 
 
