@@ -26,6 +26,8 @@ THRESHOLD = 0.028
 GBT_PARAMS = {"maxIter": 200, "stepSize": 0.1, "maxDepth": 5,
               "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8", "seed": SEED}
 HASH_BUCKET_BITS = 16
+# Slices of the probability range when runs are compared.
+SLICES = 1000
 
 
 def usable(c: str) -> Column:
@@ -240,3 +242,42 @@ def run_records(conf: DataFrame, rep: DataFrame, params: dict, weight: DataFrame
 def params_for_record(params: dict | None = None) -> dict:
     p = {**GBT_PARAMS, **(params or {})}
     return {"model": "gbt_classifier", "loss": "logistic", **p, "test_share": TEST_SHARE}
+
+
+def compare_runs(scores: DataFrame, runs: DataFrame, default_threshold: float = THRESHOLD) -> DataFrame:
+    """Ranking quality of each run, its results at its own threshold, and its best threshold.
+
+    ``scores``: ``run_id, probability, is_flooded``, one row per run and point, no
+    NULL or NaN. Points count per distinct probability first. The counts at or
+    above each probability then come from totals per slice of probabilities and
+    a sum within the slice, so a run that scored every point is no single task.
+    """
+    at = scores.groupBy("run_id", "probability").agg(
+        F.sum("is_flooded").alias("p"), F.sum(1 - F.col("is_flooded")).alias("n"))
+    at = at.withColumn("slice", F.floor(F.col("probability") * SLICES))
+    slices = at.groupBy("run_id", "slice").agg(F.sum("p").alias("sp"), F.sum("n").alias("sn"))
+    run = Window.partitionBy("run_id")
+    above = run.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select("run_id", "slice", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("sp", "sn")],
+                           F.sum("sp").over(run).alias("positives"), F.sum("sn").over(run).alias("negatives"))
+    inside = Window.partitionBy("run_id", "slice").orderBy(F.desc("probability"))
+    df = at.join(slices, ["run_id", "slice"]).join(runs.select("run_id", "threshold"), "run_id", "left")
+    df = (df.withColumn("threshold", F.coalesce("threshold", F.lit(default_threshold)))
+          .withColumn("tp", F.col("sp_above") + F.sum("p").over(inside))
+          .withColumn("fp", F.col("sn_above") + F.sum("n").over(inside)))
+    f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("positives"))
+    chosen = F.col("probability") >= F.col("threshold")
+    out = df.groupBy("run_id").agg(
+        F.max("positives").alias("positives"), F.max("negatives").alias("negatives"), F.max("threshold").alias("threshold"),
+        # Each negative is outranked by the positives above it, and ties with those beside it.
+        F.sum(F.col("n") * (F.col("tp") - F.col("p") / 2)).alias("wins"),
+        *[F.coalesce(F.sum(F.when(chosen, F.col(c))), F.lit(0)).alias(c_at) for c, c_at in (("p", "tp"), ("n", "fp"))],
+        F.max(F.struct(f1.alias("f1"), "probability")).alias("best"))
+    share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
+    tp, fp, positives = F.col("tp"), F.col("fp"), F.col("positives")
+    both = (positives > 0) & (F.col("negatives") > 0)
+    return out.select(
+        "run_id", (positives + F.col("negatives")).cast("long").alias("points"), positives.cast("long").alias("positives"),
+        F.when(both, F.col("wins") / (positives * F.col("negatives"))).alias("auc"), "threshold",
+        share(tp, tp + fp).alias("precision"), share(tp, positives).alias("recall"), share(2 * tp, tp + fp + positives).alias("f1"),
+        F.col("best.probability").alias("best_threshold"), F.col("best.f1").alias("best_f1"))

@@ -41,6 +41,14 @@ def validate_map_features(spark: SparkSession, root: str) -> DataFrame:
                                               "xmin", "ymin", "xmax", "ymax")
 
 
+def layer_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Extent in metres of each map layer's valid features, and how many features are valid or not."""
+    bounds = [extreme(F.when(F.col("valid"), F.col(c))).alias(c)
+              for c, extreme in (("xmin", F.min), ("ymin", F.min), ("xmax", F.max), ("ymax", F.max))]
+    return validate_map_features(spark, root).groupBy("layer").agg(
+        F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid"), *bounds)
+
+
 def reproject_points(spark: SparkSession, root: str) -> DataFrame:
     """POI positions in zone metres and back to degrees."""
     p = read_table(spark, root, "poi_sites", ["poi_id", "lon", "lat"])

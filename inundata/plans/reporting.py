@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from inundata.operators import reports
+from inundata.operators import model, reports
 from inundata.sources.tables import read_table
 
 POINT_FEATURES = ["elevation", "distance_to_river", "slope", "curvature", "lon", "lat"]
@@ -50,3 +51,11 @@ def feature_density(spark: SparkSession, root: str) -> DataFrame:
     """Kernel density of elevation and river distance per flood class."""
     pts = labelled_points(spark, root).select("point_id", "is_flooded", "elevation", "distance_to_river")
     return reports.feature_density(reports.features_long(pts))
+
+
+def compare_model_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Which model run ranks the surveyed points best, and with which threshold it would have done best."""
+    scores = read_table(spark, root, "point_scores").dropDuplicates(["run_id", "point_id"])
+    scores = scores.filter(F.col("probability").isNotNull() & ~F.isnan("probability"))
+    labels = labelled_points(spark, root).select("point_id", "is_flooded")
+    return model.compare_runs(scores.join(labels, "point_id"), read_table(spark, root, "model_runs", ["run_id", "threshold"]))

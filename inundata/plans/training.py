@@ -158,9 +158,13 @@ def build_training_table(spark: SparkSession, root: str, store: str | None = Non
 
     The coverage counts of the features are written beside it.
     """
-    rows = terrain.grid_training_rows(spark, root)
     store = store or store_dir(spark)
-    table = sinks.replace_table(rows, os.path.join(store, TRAINING_TABLE))
+    target = os.path.join(store, TRAINING_TABLE)
+    # Staged first: a run without any complete row must leave the stored table as it was.
+    rows = sinks.write_snapshot(terrain.grid_training_rows(spark, root), os.path.join(store, TRAINING_TABLE + "_runs"))
+    if rows.isEmpty():
+        return rows
+    table = sinks.replace_table(rows, target)
     sinks.replace_table(coverage(table.withColumn("point_id", F.struct("raster_id", "point_index"))),
                         os.path.join(store, TRAINING_TABLE + "_coverage"))
     return table

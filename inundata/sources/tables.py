@@ -79,6 +79,9 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("model_path", _S), T.StructField("params_json", _S),
         T.StructField("threshold", _D), T.StructField("metrics_json", _S),
     ]),
+    "point_scores": T.StructType([
+        T.StructField("point_id", _L), T.StructField("run_id", _S), T.StructField("probability", _D),
+    ]),
     "risk_assessments": T.StructType([
         T.StructField("station_id", _L), T.StructField("tick", _TS),
         T.StructField("poi_id", _L), T.StructField("name", _S),
