@@ -108,12 +108,20 @@ def count_terms(texts: DataFrame, longest: int, among: Broadcast | None = None)
     return parts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("n").alias("n"))
 
 
-def learn_lexicon(texts: DataFrame, size: int = 40, longest: int = 12, least_share: float = 0.02, examples: int = 20_000) -> Lexicon:
+def evidence(toxic: int, clean: int, toxic_share: float) -> float:
+    """Log-likelihood ratio of a term's split over toxic and clean texts, against the split of all texts."""
+    total = toxic + clean
+    return sum(n * math.log(n / (total * share)) for n, share in ((toxic, toxic_share), (clean, 1 - toxic_share)) if n and share)
+
+
+def learn_lexicon(texts: DataFrame, size: int = 40, longest: int = 12, least_share: float = 0.02, least_evidence: float = 12.0, examples: int = 20_000) -> Lexicon:
     """A lexicon from ``texts(text, rating)``, rating above 0 for toxic; copies of a text count once.
 
     Word beginnings of 4 to ``longest`` letters that are in at least 3 toxic texts and ``least_share`` of
-    them are candidates. Those over seven times as common there as elsewhere are ranked by the evidence. A
-    term does not enter if its beginning or continuation is already in. The scale of the score is fitted
+    them are candidates. Those over seven times as common there as elsewhere are ranked by how many texts
+    have them. With few toxic texts, some harmless word is always in three of them and nowhere else, so a term
+    also needs ``least_evidence``: 12 is a chance of about 1 in 160,000. A term does not enter if its beginning
+    or continuation is already in. The scale of the score is fitted
     on at most ``examples`` texts of each kind, those with the smallest hash. Without toxic texts the lexicon is empty.
     """
     labelled = settled(texts.groupBy("text").agg((F.max("rating") > 0).alias("toxic")))
@@ -121,9 +129,13 @@ def learn_lexicon(texts: DataFrame, size: int = 40, longest: int = 12, least_sha
     context, n_toxic = texts.sparkSession.sparkContext, toxic.count()
     # A text has few thousand terms, and so at most some 1 / least_share times as many are in that share of texts.
     common = {row.term: row for row in count_terms(toxic, longest).where(F.col("texts") >= max(3, least_share * n_toxic)).collect()}
-    elsewhere = {row.term: row.n for row in count_terms(clean, longest, context.broadcast(frozenset(common))).collect()}
-    per_clean = n_toxic / max(1, clean.count())
-    weight = {term: math.log((row.n + 0.5) / (elsewhere.get(term, 0) * per_clean + 0.5)) for term, row in common.items()}
+    elsewhere = {row.term: (row.texts, row.n) for row in count_terms(clean, longest, context.broadcast(frozenset(common))).collect()}
+    n_clean = clean.count()
+    weight = {}
+    for term, row in common.items():
+        clean_texts, clean_n = elsewhere.get(term, (0, 0))
+        if not n_clean or evidence(row.texts, clean_texts, n_toxic / (n_toxic + n_clean)) >= least_evidence:
+            weight[term] = math.log((row.n + 0.5) / (clean_n * n_toxic / max(1, n_clean) + 0.5))
     weights: dict[str, float] = {}
     for term in sorted((t for t in weight if weight[t] > 2), key=lambda t: (-common[t].texts * weight[t], -len(t), t)):
         if len(weights) < size and not any(term.startswith(known) or known.startswith(term) for known in weights):

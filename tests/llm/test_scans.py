@@ -54,6 +54,10 @@ def test_folding_and_exceptions():
     assert lexicon.density("you trash") == 0.5 and lexicon.density("the trash can") == 0 and lexicon.density("") == 0
 
 
+def test_chance_finds_are_no_evidence():
+    assert toxicity.evidence(4, 0, 1 / 8) < 12 < toxicity.evidence(7, 0, 1 / 8) and toxicity.evidence(5, 35, 1 / 8) == 0
+
+
 def test_lexicon_on_held_out_texts(spark):
     random.seed(7)
     words = [f"w{chr(97 + i)}{chr(97 + j)}er" for i in range(20) for j in range(20)]
