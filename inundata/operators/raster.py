@@ -108,17 +108,20 @@ def _line_derivatives(df: DataFrame, line: str, pos: str, size: str, value: str,
             .withColumn(second, _diff(k, n, d_prev, d_cur, d_next, h)))
 
 
-def derivatives(cells: DataFrame, grids: DataFrame, h: float | str = GRADIENT_SPACING_M) -> DataFrame:
+def derivatives(cells: DataFrame, grids: DataFrame, h: float | str = GRADIENT_SPACING_M,
+                hy: float | str | None = None) -> DataFrame:
     """``gx, gy, gxx, gyy`` at every cell of the full grid, with ``value``.
 
     Along each row (columns order) the window yields gx and its own
     derivative gxx; along each column (rows order) gy and gyy. gy runs with
     the row index, southward. Absent or NULL neighbours make results NULL.
+    ``h`` is the spacing of columns and ``hy`` that of rows, if it differs.
     """
-    g = grids.select("raster_id", "width", "height", *([h] if isinstance(h, str) else []))
+    hy = h if hy is None else hy
+    g = grids.select("raster_id", "width", "height", *{c for c in (h, hy) if isinstance(c, str)})
     df = cells.join(g, "raster_id")
     df = _line_derivatives(df, "row", "col", "width", "value", "gx", "gxx", h)
-    df = _line_derivatives(df, "col", "row", "height", "value", "gy", "gyy", h)
+    df = _line_derivatives(df, "col", "row", "height", "value", "gy", "gyy", hy)
     return df.select("raster_id", "row", "col", "value", "gx", "gy", "gxx", "gyy")
 
 
@@ -126,9 +129,10 @@ def slope_degrees(gx: Column, gy: Column) -> Column:
     return F.degrees(F.atan(F.sqrt(gx * gx + gy * gy)))
 
 
-def terrain(cells: DataFrame, grids: DataFrame, h: float | str = GRADIENT_SPACING_M) -> DataFrame:
+def terrain(cells: DataFrame, grids: DataFrame, h: float | str = GRADIENT_SPACING_M,
+            hy: float | str | None = None) -> DataFrame:
     """Slope (degrees) and curvature (gxx + gyy) per cell, NULL where elevation is NULL."""
-    d = derivatives(cells, grids, h)
+    d = derivatives(cells, grids, h, hy)
     has = F.col("value").isNotNull()
     return d.select("raster_id", "row", "col", "value", "gx", "gy",
                     F.when(has, slope_degrees(F.col("gx"), F.col("gy"))).alias("slope"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inundata.operators import raster, spatial
+from inundata.operators.reports import HIGH_RISK_TEXT
 from inundata.plans import exposure
 from inundata.sources.tables import read_table
 
@@ -149,6 +150,22 @@ def label_flooded_points(spark: SparkSession, root: str) -> DataFrame:
     return flooded_at(p, "poi_id", grids(spark, root, "flood"), cells(spark, root, "flood"))
 
 
+def alerts_against_flood_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, how often places that flooded alerted, against those that stayed dry.
+
+    Analyses are counted per POI first, so a POI with many of them is no single task.
+    """
+    alert = F.coalesce(F.col("status").contains(HIGH_RISK_TEXT), F.lit(False))
+    known = F.when(~F.isnan("probability"), F.col("probability"))
+    history = read_table(spark, root, "risk_assessments", ["poi_id", "status", "probability"]).groupBy("poi_id").agg(
+        F.count(F.lit(1)).alias("analyses"), F.count_if(alert).alias("alerts"), F.sum(known).alias("total"), F.count(known).alias("known"))
+    places = read_table(spark, root, "poi_sites", ["poi_id", "station_id"]).join(label_flooded_points(spark, root), "poi_id")
+    sums = places.join(history, "poi_id", "left").groupBy("station_id", "is_flooded").agg(
+        F.count(F.lit(1)).alias("pois"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("analyses", "alerts", "known")], F.sum("total").alias("total"))
+    return sums.select("station_id", "is_flooded", "pois", "analyses", "alerts",
+                       F.try_divide("alerts", "analyses").alias("alert_share"), F.try_divide("total", "known").alias("mean_probability"))
+
+
 def poi_terrain_features(spark: SparkSession, root: str) -> DataFrame:
     """Elevation, slope, curvature, river distance and flood label per POI."""
     p = poi_points(spark, root)

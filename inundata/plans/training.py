@@ -6,13 +6,14 @@ from __future__ import annotations
 import datetime
 import os
 import uuid
+import zlib
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inundata.operators import model, raster, upsert
+from inundata.operators import model, raster, reports, spatial, upsert
 from inundata.plans import reporting, terrain
 from inundata.session import store_dir
 from inundata.sources import sinks
@@ -21,6 +22,7 @@ from inundata.sources.tables import read_table
 RUNS_TABLE = "training_runs"
 TRAINING_TABLE = "training_data"
 POI_FEATURES_TABLE = "poi_features"
+GEOGRAPHIC_EPSG, METRIC_EPSG = 4326, 31982
 
 
 def new_run_prefix() -> str:
@@ -82,20 +84,27 @@ def standard_scaling(spark: SparkSession, root: str) -> DataFrame:
 
 def train(spark: SparkSession, root: str, params: dict | None = None,
           store: str | None = None) -> tuple[PipelineModel, DataFrame, str]:
+    """Train on the labelled points; see :func:`train_on`. Rejects a table that lacks a column or holds no rows."""
+    raw = read_table(spark, root, "labelled_points", ["point_id", *model.FEATURES, model.LABEL],
+                     require_rows=True)
+    return train_on(raw, params, store)
+
+
+def train_on(points: DataFrame, params: dict | None = None,
+             store: str | None = None) -> tuple[PipelineModel, DataFrame, str]:
     """Fit on the training split, score the hold-out, save the model, append a run record.
 
-    Returns the model, the one-row evaluation and the model's path. Rejects a
-    table that is missing a column or holds no rows.
+    Returns the model, the one-row evaluation and the model's path, which names
+    the input and settings it was trained with.
     """
-    raw = read_table(spark, root, "labelled_points", ["point_id", *model.FEATURES, model.LABEL],
-                     require_rows=True)
-    split = model.stratified_split(model.usable_points(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = points.sparkSession
+    split = model.stratified_split(model.usable_points(points)).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = split.filter(F.col("split") == "train")
     weight = train_rows.groupBy().agg(model.positive_weight().alias("positive_class_weight"))
-    w = weight.first()["positive_class_weight"]
-    fitted = model.fit(train_rows, w, params)
+    # Without any negative the weight would be 0, and no row would count.
+    fitted = model.fit(train_rows, weight.first()["positive_class_weight"] or 1.0, params)
     store = store or store_dir(spark)
-    path = os.path.join(store, "models", f"flood-gbt-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(store, "models", f"flood-gbt-{_input_mark(points, params)}-{uuid.uuid4().hex[:12]}")
     fitted.save(path)
     test = model.score(fitted, split.filter(F.col("split") == "test"))
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
@@ -104,32 +113,63 @@ def train(spark: SparkSession, root: str, params: dict | None = None,
     record = model.run_records(conf, rep, model.params_for_record(params), weight, path,
                                new_run_prefix(), now_utc())
     sinks.append_history(record, os.path.join(store, RUNS_TABLE), "trained_at")
-    area = model.auc(test.filter(F.col("probability").isNotNull()))
+    classes = test.select(model.LABEL).distinct().count()
+    area = model.auc(test.filter(F.col("probability").isNotNull())) if classes == 2 else None
     counts = test.groupBy().agg(F.count(F.lit(1)).alias("test_rows"),
                                 F.count_if(F.col(model.LABEL) == 1).alias("test_positives"))
     result = counts.crossJoin(conf).select(
         F.col("test_rows").cast("long"), F.col("test_positives").cast("long"),
-        "tn", "fp", "fn", "tp", "accuracy", F.lit(float(area)).alias("auc"))
+        "tn", "fp", "fn", "tp", "accuracy", F.lit(area).cast("double").alias("auc"))
     return fitted, result, path
 
 
+def _input_mark(points: DataFrame, params: dict | None) -> str:
+    """Stands for the training rows, whatever their order, and the settings."""
+    rows, mark = points.distinct().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*points.columns))).first()
+    settings = zlib.crc32(repr(sorted(model.params_for_record(params).items())).encode())
+    return f"{rows}-{(mark or 0) & (1 << 64) - 1:016x}-{settings:08x}"
+
+
 def train_flood_model(spark: SparkSession, root: str) -> DataFrame:
     """Train, evaluate on the hold-out, save the model and record the run."""
     return train(spark, root)[1]
 
 
-def score_pois(spark: SparkSession, root: str) -> DataFrame:
+def trained_model(spark: SparkSession, root: str, params: dict | None = None, store: str | None = None) -> PipelineModel:
+    """The newest stored model of these labelled points and settings; trains one if there is none."""
+    store = store or store_dir(spark)
+    runs = os.path.join(store, RUNS_TABLE)
+    if sinks.table_exists(spark, runs):
+        mark = _input_mark(read_table(spark, root, "labelled_points", ["point_id", *model.FEATURES, model.LABEL]), params)
+        same = spark.read.parquet(runs).filter(F.col("model_path").contains(f"flood-gbt-{mark}-"))
+        newest = reports.latest_model_version(same).first()
+        if newest is not None:
+            return PipelineModel.load(newest.model_path)
+    return train(spark, root, params, store)[0]
+
+
+def score_pois(spark: SparkSession, root: str, params: dict | None = None, store: str | None = None) -> DataFrame:
     """Model probability and terrain-high flag for every POI."""
-    fitted, _, _ = train(spark, root)
     pois = read_table(spark, root, "poi_sites", ["poi_id", "station_id", "name", *model.FEATURES])
-    return model.score(fitted, pois).select("poi_id", "station_id", "name", "probability", "geo_high")
+    return model.score(trained_model(spark, root, params, store), pois).select(
+        "poi_id", "station_id", "name", "probability", "geo_high")
 
 
-def score_with_model(spark: SparkSession, root: str, model_path: str) -> DataFrame:
-    """Score every POI with a saved model."""
-    fitted = PipelineModel.load(model_path)
-    pois = read_table(spark, root, "poi_sites", ["poi_id", "station_id", "name", *model.FEATURES])
-    return model.score(fitted, pois).select("poi_id", "station_id", "name", "probability", "geo_high")
+EVALUATION = ("rows long, positives long, test_rows long, test_positives long, "
+              "tn long, fp long, fn long, tp long, accuracy double, auc double")
+
+
+def train_on_terrain_table(spark: SparkSession, root: str, params: dict | None = None, store: str | None = None) -> DataFrame:
+    """Build the training table from rasters and rivers, then train and evaluate the flood model on it.
+
+    One row; none, and no model, if no grid point has all its features.
+    """
+    table = build_training_table(spark, root, store)
+    counts = table.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(model.LABEL) == 1).alias("positives"))
+    if table.isEmpty():
+        return spark.createDataFrame([], EVALUATION)
+    points = table.select(F.struct("raster_id", "point_index").alias("point_id"), *model.FEATURES, model.LABEL)
+    return counts.crossJoin(train_on(points, params, store)[1])
 
 
 def evaluate_scores(scored: DataFrame, thresholds: list[float]) -> tuple[DataFrame, DataFrame]:
@@ -170,38 +210,46 @@ def build_training_table(spark: SparkSession, root: str, store: str | None = Non
     return table
 
 
-def warped_terrain(spark: SparkSession, root: str) -> DataFrame:
-    """Slope and curvature on each warped (metric) elevation grid, with its pixel size."""
+def metric_terrain(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(slope and curvature per cell, grids) of all elevation rasters on metric grids.
+
+    Geographic rasters are warped to square pixels; metric ones keep their own grid.
+    """
     g = terrain.grids(spark, root, "elevation")
-    w = raster.warp_to_metric(terrain.cells(spark, root, "elevation"), g).persist(StorageLevel.MEMORY_AND_DISK)
-    wg = w.select("raster_id", F.col("twidth").alias("width"), F.col("theight").alias("height"),
-                  "s", "tx0", "ty0").distinct()
-    t = raster.terrain(w.select("raster_id", "row", "col", "value"), wg, "s")
-    return t.join(wg, "raster_id")
+    metric = g.filter(F.col("epsg") == METRIC_EPSG)
+    own_tiles = terrain.tiles(spark, root).join(metric.select("raster_id"), "raster_id", "left_semi")
+    warped = raster.warp_to_metric(terrain.cells(spark, root, "elevation"), g)
+    columns = ["raster_id", "row", "col", "value"]
+    cells = warped.select(*columns).unionByName(raster.grid_cells(own_tiles, metric).select(*columns))
+    targets = raster.warp_grids(g.filter(F.col("epsg") == GEOGRAPHIC_EPSG)).select(
+        "raster_id", F.col("tx0").alias("x0"), F.col("ty0").alias("y0"), F.col("s").alias("dx"), F.col("s").alias("dy"),
+        F.col("twidth").alias("width"), F.col("theight").alias("height"))
+    grids = targets.unionByName(metric.select(*targets.columns))
+    return raster.terrain(cells, grids, "dx", "dy"), grids
 
 
 def compute_poi_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Slope and curvature at each POI on the warped raster, upserted by name."""
-    from inundata.operators import spatial
+    """Slope and curvature at each POI on the metric elevation grids, upserted by name.
+
+    A POI without position, or outside every raster, gets NULLs. Returns the stored table.
+    """
     pois = read_table(spark, root, "poi_sites", ["poi_id", "name", "lon", "lat", "slope", "curvature",
                                                  "updated_at"])
-    xy = spatial.project_points(pois)
-    terr = warped_terrain(spark, root)
-    grids = terr.select("raster_id", F.col("tx0").alias("x0"), F.col("ty0").alias("y0"),
-                        F.col("s").alias("dx"), F.col("s").alias("dy"), "width", "height").distinct()
-    cand = raster.locate(xy.select("poi_id", "name", "lon", "lat", "x", "y"), grids, "x", "y",
-                         "bround", terrain.COARSE_METRES)
-    cand = raster.first_raster(cand, "poi_id")
-    found = cand.join(terr.select("raster_id", "row", "col", "slope", "curvature"),
-                      ["raster_id", "row", "col"], "left")
-    batch = F.current_timestamp()
-    updates = found.select(F.lit(int(uuid.uuid4().int % (1 << 62))).alias("batch_id"),
-                           F.col("poi_id").alias("update_seq"), batch.alias("batch_ts"),
-                           "name", "lon", "lat", "slope", "curvature")
+    cells, grids = metric_terrain(spark, root)
+    located = raster.first_raster(raster.locate(spatial.project_points(pois).select("poi_id", "x", "y"), grids, "x", "y",
+                                                "bround", terrain.COARSE_METRES), "poi_id")
+    found = located.join(cells, ["raster_id", "row", "col"]).select("poi_id", "slope", "curvature")
+    updates = pois.select("poi_id", "name", "lon", "lat").join(found, "poi_id", "left").select(
+        F.lit(int(uuid.uuid4().int % (1 << 62))).alias("batch_id"), F.col("poi_id").alias("update_seq"),
+        F.lit(now_utc()).alias("batch_ts"), "name", "lon", "lat", "slope", "curvature")
     current = pois.select("name", "lon", "lat", "slope", "curvature", "updated_at")
-    merged = upsert.upsert_by_name(current, updates)
     store = store or store_dir(spark)
-    return sinks.write_snapshot(merged, os.path.join(store, POI_FEATURES_TABLE))
+    return sinks.write_snapshot(upsert.upsert_by_name(current, updates), os.path.join(store, POI_FEATURES_TABLE))
+
+
+def poi_features_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored POI features after a run of :func:`compute_poi_features`, without its batch number."""
+    return compute_poi_features(spark, root, store).drop("batch_id")
 
 
 def upsert_poi_features(spark: SparkSession, root: str) -> DataFrame:

@@ -5,17 +5,45 @@ from __future__ import annotations
 import datetime
 import os
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored at the path; any fault other than its absence is raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as fault:
+        # No folder, or one that a first write left without data files.
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def append_history(df: DataFrame, path: str, time_col: str) -> None:
     """Append rows to a history table partitioned by the UTC date of ``time_col``."""
     (df.withColumn("date", F.to_date(F.col(time_col)))
      .write.mode("append").partitionBy("date").parquet(path))
 
 
+def append_missing(df: DataFrame, path: str, time_col: str, key: list[str]) -> None:
+    """Append the rows whose key the history does not hold yet, so that a repeated run adds no copies.
+
+    Only the stored days that ``df`` covers are read for the check. NULL keys count as equal.
+    """
+    new = df.withColumn("date", F.to_date(F.col(time_col)))
+    if table_exists(df.sparkSession, path):
+        first, last = new.agg(F.min("date"), F.max("date")).first()
+        stored = df.sparkSession.read.parquet(path).filter(F.col("date").between(F.lit(first), F.lit(last)))
+        same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in key])
+        new = new.alias("new").join(stored.select(*key).alias("stored"), same, "left_anti")
+    new.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a table's rows and return the stored table."""
     df.write.mode("overwrite").parquet(path)

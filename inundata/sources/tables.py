@@ -82,6 +82,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "point_scores": T.StructType([
         T.StructField("point_id", _L), T.StructField("run_id", _S), T.StructField("probability", _D),
     ]),
+    "poi_scores": T.StructType([
+        T.StructField("poi_id", _L), T.StructField("run_id", _S), T.StructField("scored_at", _TS),
+        T.StructField("probability", _D),
+    ]),
     "risk_assessments": T.StructType([
         T.StructField("station_id", _L), T.StructField("tick", _TS),
         T.StructField("poi_id", _L), T.StructField("name", _S),

@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from inundata.operators import impact, messages, model
 from inundata.plans import training
+from inundata.sources import sinks
 from inundata.sources.tables import read_table
 from inundata.streaming import jobs
 
@@ -63,13 +64,13 @@ def test_registry_falls_back_past_any_number_of_broken_models(spark, monkeypatch
 
 
 def test_only_an_absent_table_counts_as_missing(spark, tmp_path):
-    assert not jobs._exists(spark, str(tmp_path / "absent"))
+    assert not sinks.table_exists(spark, str(tmp_path / "absent"))
     (tmp_path / "damaged").mkdir()
     (tmp_path / "damaged" / "part-0.parquet").write_bytes(b"not a parquet file")
     with pytest.raises(Exception):
-        jobs._exists(spark, str(tmp_path / "damaged"))
+        sinks.table_exists(spark, str(tmp_path / "damaged"))
     spark.range(1).write.parquet(str(tmp_path / "stored"))
-    assert jobs._exists(spark, str(tmp_path / "stored"))
+    assert sinks.table_exists(spark, str(tmp_path / "stored"))
 
 
 def test_impact_advice_tells_unmapped_from_unexposed(spark):
