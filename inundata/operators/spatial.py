@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inundata.functions import geometry as geo
@@ -25,6 +25,8 @@ CELL_M = 500.0
 MAX_PIECE_M = 500.0
 # Levels of the containment grid; the coarsest cells are CELL_M * 2**23 (over 4,000,000 km) wide.
 CONTAIN_LEVELS = 24
+# Levels of the nearest-line search, and how much wider the cells of each are.
+COARSE_LEVELS, COARSER = 6, 8
 
 
 def dedupe_features(features: DataFrame) -> DataFrame:
@@ -177,55 +179,55 @@ def features_within_radius(pairs: DataFrame, radii: tuple[int, ...] = ALERT_RADI
 
 
 def nearest_line(points: DataFrame, valid: DataFrame, layer: str = "rivers",
-                 start_cell: float = 1000.0, growth: float = 4.0,
-                 max_piece_m: float = MAX_PIECE_M, max_rounds: int = 40) -> DataFrame:
-    """Exact distance from each point to the nearest valid feature of ``layer``.
-
-    A widening search: round k uses cells of side ``start_cell * growth**k``
-    and looks at the 3 x 3 block around each unresolved point, which covers
-    every piece whose midpoint is within one cell side. A point is resolved
-    when its best distance plus half a piece is within that side; the others
-    go to the next round with larger cells. Rounds continue until no point is
-    left, so there is no distance limit. Output: ``poi_id, distance_m,
-    river_feature_id`` (NULL when the layer has no valid feature).
+                 cell: float = 1000.0, max_piece_m: float = MAX_PIECE_M) -> DataFrame:
+    """Exact distance from each point to the nearest valid feature of ``layer``, with no distance limit.
+
+    Points look at the pieces in the 3 x 3 cells around them first. A piece
+    within one cell side less half a piece was seen there, so such a distance is
+    final. The other points narrow down, from coarse cells to fine ones, which
+    cells can hold their nearest piece, and measure only the pieces in those.
+    Output: ``poi_id, distance_m, river_feature_id`` (NULL when the layer has no
+    valid feature).
     """
-    pieces = segment_pieces(valid.filter(F.col("layer") == layer), max_piece_m) \
-        .select("feature_id", "ax", "ay", "bx", "by",
-                ((F.col("ax") + F.col("bx")) / 2).alias("mx"),
-                ((F.col("ay") + F.col("by")) / 2).alias("my"))
-    pieces = pieces.persist()
-    todo = points.select("poi_id", "x", "y").persist()
-    found = []
-    has_lines = not pieces.isEmpty()
-    cell = start_cell
-    rounds = 0
-    while has_lines and not todo.isEmpty() and rounds < max_rounds:
-        near = _nearby_cells(todo, cell, cell)
-        p = pieces.select("feature_id", "ax", "ay", "bx", "by",
-                          _cell(F.col("mx"), cell).alias("cx"), _cell(F.col("my"), cell).alias("cy"))
-        d = F.expr(geo.point_segment_distance("ax", "ay", "bx", "by", "x", "y"))
-        best = (near.join(p, ["cx", "cy"])
-                .groupBy("poi_id")
-                .agg(F.min(F.struct(d.alias("distance_m"), F.col("feature_id").alias("river_feature_id")))
-                     .alias("b")))
-        # Any piece within (cell - piece/2) of the point has its midpoint within
-        # one cell side, so it was seen: the minimum is final below that bound.
-        bound = cell - max_piece_m / 2.0
-        done = best.filter(F.col("b.distance_m") <= F.lit(bound)).select("poi_id", "b.*").persist()
-        found.append(done)
-        todo_next = todo.join(done.select("poi_id"), "poi_id", "left_anti").persist()
-        todo_next.count()
-        todo.unpersist()
-        todo = todo_next
-        cell *= growth
-        rounds += 1
-    if todo is not None and not todo.isEmpty() and has_lines:
-        raise RuntimeError("nearest_line did not converge; raise max_rounds")
-    keys = points.select("poi_id")
-    if not found:
-        return keys.select("poi_id", F.lit(None).cast("double").alias("distance_m"),
-                           F.lit(None).cast("long").alias("river_feature_id"))
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return keys.join(result, "poi_id", "left")
+    mid_x, mid_y = (F.col("ax") + F.col("bx")) / 2, (F.col("ay") + F.col("by")) / 2
+    pieces = segment_pieces(valid.filter(F.col("layer") == layer), max_piece_m).select(
+        "feature_id", "ax", "ay", "bx", "by", _cell(mid_x, cell).alias("cx"), _cell(mid_y, cell).alias("cy")).persist()
+    todo = points.select("poi_id", "x", "y")
+    near = _nearest_piece(_nearby_cells(todo, cell, cell), pieces)
+    near = near.filter(F.col("distance_m") <= F.lit(cell - max_piece_m / 2.0)).persist()
+    far = todo.join(near.select("poi_id"), "poi_id", "left_anti").persist()
+    found = near if far.isEmpty() else near.unionByName(
+        _nearest_piece(_cells_of_nearest(far, pieces.select("cx", "cy").distinct(), cell, max_piece_m), pieces))
+    return points.select("poi_id").join(found, "poi_id", "left")
+
+
+def _nearest_piece(probes: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The nearest piece of each point among those in the cells it probes; the smallest feature on ties."""
+    d = F.expr(geo.point_segment_distance("ax", "ay", "bx", "by", "x", "y"))
+    return (probes.join(pieces, ["cx", "cy"]).groupBy("poi_id")
+            .agg(F.min(F.struct(d.alias("distance_m"), F.col("feature_id").alias("river_feature_id"))).alias("b"))
+            .select("poi_id", "b.*"))
+
+
+def _cells_of_nearest(points: DataFrame, occupied: DataFrame, cell: float, max_piece_m: float) -> DataFrame:
+    """Each point with the occupied cells that can hold its nearest piece.
+
+    Cells of one level are ``COARSER`` times as wide as those of the next. A cell stays if its
+    nearest edge is no farther than the farthest corner of some other occupied
+    cell, with half a piece to spare, since a piece is filed by its midpoint.
+    """
+    side = cell * COARSER ** COARSE_LEVELS  # wider than the earth, so the 3 x 3 cells around a point hold everything
+    probes = _nearby_cells(points, side, side)
+    for level in reversed(range(COARSE_LEVELS)):
+        side = cell * COARSER ** level
+        up = lambda c, factor: F.floor(F.col(c) / F.lit(factor)).cast("long")
+        cells = occupied.select(up("cx", COARSER ** level).alias("nx"), up("cy", COARSER ** level).alias("ny")).distinct()
+        cells = cells.select("nx", "ny", up("nx", COARSER).alias("cx"), up("ny", COARSER).alias("cy"))
+        inner = probes.join(cells, ["cx", "cy"]).select("poi_id", "x", "y", F.col("nx").alias("cx"), F.col("ny").alias("cy"))
+        low = {a: F.col(f"c{a}") * F.lit(side) for a in "xy"}
+        nearest = [F.greatest(low[a] - F.col(a), F.col(a) - low[a] - F.lit(side), F.lit(0.0)) for a in "xy"]
+        farthest = [F.greatest(F.abs(F.col(a) - low[a]), F.abs(F.col(a) - low[a] - F.lit(side))) for a in "xy"]
+        reach = F.min(F.hypot(*farthest)).over(Window.partitionBy("poi_id"))
+        probes = (inner.withColumn("_reach", reach).filter(F.hypot(*nearest) <= F.col("_reach") + F.lit(max_piece_m / 2.0))
+                  .drop("_reach"))
+    return probes
