@@ -40,6 +40,8 @@ def test_personal_data_by_hand(spark):
         "card 4111 1111-1111 1111, not 4111111111111112": ["card:5:24"],
         "+1 (609) 555-7932 or +12": ["phone:0:17"],
         "DE89370400440532013000 and DE88370400440532013000": ["iban:0:22"],
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX": ["iban:0:27"], "GB82WEST12345698765432 AND": ["iban:0:22"],
+        "é DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32 15 EUR": ["iban:2:29", "iban:30:57"], "DE88 3704 0044 0532 0130 00 BIC": [],
         "call 555-123-4567": ["local_phone:5:17"], "part 555-123-4567": [], "": [], None: [],
         "1 " * 20_000 + "1(" * 20_000 + "a" * 20_000: [],
     }
