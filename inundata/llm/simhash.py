@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from inundata.llm.components import connected_components
-from inundata.llm.storage import read_table, settled
+from inundata.llm.storage import new_folder, read_table, settled
 
 BITS = 64
 TILE = 512
@@ -162,6 +162,14 @@ def document_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents without near duplicates of one with a smaller id; documents without an id stay."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, with the smallest id that the group has.
+
+    Ids may repeat or be null, so rows are told apart by numbers of their own. They are stored with their
+    numbers first, since a second run of the same plan may number them differently.
+    """
+    folder = f"{new_folder(spark, 'numbered')}/rows"
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("without_id"), F.col("doc.doc_id").alias("doc_id"), "row")
+    copies = near_duplicates(rows.select(place.alias("place"), "doc.text"), "place").where(~F.col("place").eqNullSafe(F.col("component_id")))
+    return rows.join(copies.select("place.row"), "row", "left_anti").select("doc.*")

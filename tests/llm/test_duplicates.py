@@ -69,10 +69,17 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     kept = simhash.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {3, 4, 7, None}
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 7]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
+    say = lambda name: " ".join(f"{name}{i}" for i in range(300))
+    rows = [(1, say("a"))] * 3 + [(2, say("a"))] + [(None, say("b"))] * 3 + [(5, say("c")), (4, say("d")), (5, say("d"))]
+    kept = simhash.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 1), ("b", None), ("c", 5), ("d", 4)]
+
+
 def test_benchmark_windows_by_brute_force(spark, table):
     random.seed(5)
     words = ["a", "B", "c", "é", "d1"]
