@@ -80,15 +80,13 @@ def text_statistics() -> dict[str, Column]:
     }
 
 
-def learn_ratios(docs: DataFrame, trusted: DataFrame, trusted_documents: int = 200_000) -> DataFrame:
+def learn_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: per bucket, the log-likelihood ratio of trusted text against the corpus.
 
-    ``docs(doc_id, text)`` are all counted. Of ``trusted(doc_id)`` at most ``trusted_documents`` are the
-    target, those with the smallest hash. The trusted count of a bucket is compared with the one to expect from
+    ``docs(doc_id, text)`` are all counted, and all of ``trusted(doc_id)`` are the target. The trusted count of a bucket is compared with the one to expect from
     the corpus, half a count added to both, so that rare buckets say little.
     """
-    target = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_documents)
-    marked = docs.join(F.broadcast(target.withColumn("target", F.lit(1))), "doc_id", "left")
+    marked = docs.join(trusted.select("doc_id").distinct().withColumn("target", F.lit(1)), "doc_id", "left")
     grams = _with_hashes(marked.na.fill("", "text")).select("target", F.explode(F.concat("words", "pairs")).alias("gram"))
     counts = grams.groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("target").alias("trusted"), F.count("*").alias("all"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0)

@@ -100,6 +100,12 @@ def test_quality_rules_keep_trusted_prose_and_drop_noise(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(400) if i % 4}
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(210_000).selectExpr("id AS doc_id", "concat('w', id % 500) AS text")
+    ratios = quality_rules.learn_ratios(docs, docs.select("doc_id")).first().ratios
+    assert max(map(abs, ratios)) < 1e-9  # trusted text and corpus are the same
+
+
 def test_grades_are_ordered_and_hold_on_new_texts():
     random.seed(10)
     levels = [["bad"], ["fair"], ["good"], ["great"]]
