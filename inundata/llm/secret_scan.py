@@ -162,9 +162,12 @@ def learn_formats(docs: DataFrame, text_column: str = "text", examples: int = 4_
 
 
 def all_spans(text: str, formats: FormatScore) -> list[dict]:
-    """Every secret of a text by start, with its kind and format score; positions count code points."""
+    """Every secret of a text by start, with its kind and format score; positions count code points.
+
+    Runs that overlap a fixed match are scored too, since a key may go on where the fixed pattern ends.
+    """
     fixed = fixed_spans(text)
-    learned = [(m.start(), m.end(), "format", m[0]) for m in _runs(text, fixed) if formats.accepts(m[0])]
+    learned = [(m.start(), m.end(), "format", m[0]) for m in CANDIDATE.finditer(text) if formats.accepts(m[0])]
     return [{"kind": kind, "start": a, "stop": b, "score": formats.of(value)} for a, b, kind, value in sorted(fixed + learned, key=lambda s: (s[0], KINDS.index(s[2])))]
 
 

@@ -33,6 +33,17 @@ def test_learned_format_finds_unlabelled_keys(spark):
     assert all(found[i] == [] for i in (901, 902, 903)) and all(found[i][0].kind == "assign" for i in range(300))
 
 
+def test_keys_are_masked_beyond_their_fixed_part():
+    random.seed(11)
+    part = lambda: "".join(random.choices("ABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=8))
+    key = lambda: "-".join(["".join(random.choices("0123456789abcdef", k=32)), part(), part()])
+    formats = secret_scan.FormatScore([key() for _ in range(300)], ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(300)])
+    text = f"lost {key()} here"
+    spans = secret_scan.all_spans(text, formats)
+    assert [(s["kind"], s["start"], s["stop"]) for s in spans] == [("hex", 5, 37), ("format", 5, 55)]
+    assert secret_scan.mask_spans(text, spans, "*") == "lost * here"
+
+
 def test_personal_data_by_hand(spark):
     cases = {
         "write to a.b@c-d.org_x@y.z now": ["email:9:20", "email:20:26"],
