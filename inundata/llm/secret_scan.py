@@ -47,25 +47,47 @@ def fixed_spans(text: str) -> list[tuple[int, int, str, str]]:
 class FormatAutomaton:
     """Probabilistic automaton over character classes, inferred by merging states of a prefix tree."""
 
-    def __init__(self, values: list[str], confidence: float = 0.05, depth: int = 48):
+    def __init__(self, values: list[str], confidence: float = 0.05):
         """Two states are compatible if, for each next class, their shares differ by less than a Hoeffding
-        bound of the given confidence, and so do the states behind. Values count up to ``depth`` characters."""
+        bound of the given confidence, and so do the states behind."""
         self.counts: list[Counter] = [Counter()]
         self.next: list[dict[str, int]] = [{}]
+        # Where a single value goes on, the value and the place: no states are made for it, so long values take little memory.
+        self._rest: dict[int, tuple[str, int]] = {}
         self._bound = math.sqrt(0.5 * math.log(2 / confidence))
         for value in values:
-            state = 0
-            for c in value.translate(CLASSES)[:depth]:
-                self.counts[state][c] += 1
-                if c not in self.next[state]:
-                    self.next[state][c] = len(self.next)
-                    self.counts.append(Counter())
-                    self.next.append({})
-                state = self.next[state][c]
-            self.counts[state][END] += 1
+            self._add(0, value.translate(CLASSES) + END, 0)
         self._merge_states()
         self.scores = [{c: math.log((n[c] + 0.1) / (sum(n.values()) + 0.7)) for c in "dhlHLs" + END} for n in self.counts]
 
+    def _add(self, state: int, value: str, at: int) -> None:
+        """Counts a value from a place on, up to the first state that no other value has reached."""
+        while True:
+            self._open(state)
+            c = value[at]
+            self.counts[state][c] += 1
+            at += 1
+            if c == END:
+                return
+            if c not in self.next[state]:
+                self.next[state][c] = self._new_state(value, at)
+                return
+            state = self.next[state][c]
+
+    def _new_state(self, value: str, at: int) -> int:
+        self.counts.append(Counter())
+        self.next.append({})
+        self._rest[len(self.next) - 1] = value, at
+        return len(self.next) - 1
+
+    def _open(self, state: int) -> None:
+        """Counts the next character of a single value, so that another can join it."""
+        if state in self._rest:
+            value, at = self._rest.pop(state)
+            self.counts[state][value[at]] += 1
+            if value[at] != END:
+                self.next[state][value[at]] = self._new_state(value, at + 1)
+
     def _merge_states(self) -> None:
         """From the root on, each state next to a settled one joins the first settled state like it, or is settled."""
         settled_states = [0]
@@ -100,6 +122,10 @@ class FormatAutomaton:
         pairs = [(into, state)]
         while pairs:
             into, state = pairs.pop()
+            if state in self._rest:
+                self._add(into, *self._rest.pop(state))
+                continue
+            self._open(into)
             self.counts[into].update(self.counts[state])
             for c, to in self.next[state].items():
                 if c in self.next[into]:

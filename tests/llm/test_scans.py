@@ -44,6 +44,12 @@ def test_keys_are_masked_beyond_their_fixed_part():
     assert secret_scan.mask_spans(text, spans, "*") == "lost * here"
 
 
+def test_formats_are_learned_to_their_end():
+    automaton = secret_scan.FormatAutomaton(["7" * 50 + "-" + "x" * 9] * 100)
+    assert automaton.likelihood("7" * 50 + "-" + "x" * 9) > automaton.likelihood("7" * 50 + "x" + "-" * 9) + 0.5
+    assert len(secret_scan.FormatAutomaton(["7x" * 500_000, "-" * 1_000_000]).next) < 10
+
+
 def test_personal_data_by_hand(spark):
     cases = {
         "write to a.b@c-d.org_x@y.z now": ["email:9:20", "email:20:26"],
