@@ -62,7 +62,7 @@ class Lexicon:
         return self.__dict__ | {"_automaton": None}
 
     def density(self, text: str) -> float:
-        """Weight of all matches per word; short texts count as ten words."""
+        """Weight of the longest match of each word, per word of the text; short texts count as ten words."""
         if self._automaton is None:
             self._automaton = ahocorasick.Automaton()
             for term, weight in self.weights.items():
@@ -72,40 +72,56 @@ class Lexicon:
             self._automaton.make_automaton()
         if not len(self._automaton):
             return 0.0
-        folded, hits, hidden = fold(text), [], []
+        folded, hits, hidden = fold(text), {}, []
         for end, (length, weight) in self._automaton.iter(folded):
-            (hidden if weight is None else hits).append((end - length + 1, end, weight))
-        total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in hidden))
+            start = end - length + 1
+            if weight is None:
+                hidden.append((start, end))
+            else:
+                hits[start] = end, weight  # matches come by their end, so the longest stays
+        total = sum(w for a, (b, w) in hits.items() if not any(x <= a and b <= y for x, y in hidden))
         return total / max(10, folded.count(" ") - 1)
 
     def score(self, text: str) -> float:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.slope * (math.log(self.density(text) + SMALLEST) - self.centre)))))
 
 
-def count_terms(texts: DataFrame, longest: int, among: Broadcast | None = None) -> DataFrame:
-    """(term, texts, n) per word beginning of 4 to ``longest`` letters: texts that have it, and occurrences."""
+def count_terms(texts: DataFrame, longest: int) -> DataFrame:
+    """(term, toxic_texts, toxic_n, clean_texts, clean_n) per term of ``texts(text, toxic)``: texts that have it, and occurrences.
+
+    Terms are word beginnings of 4 to ``longest`` letters, and words of 3 letters with the space after them.
+    """
+    names = ["toxic_texts", "toxic_n", "clean_texts", "clean_n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, times = Counter(), Counter()
+        found: dict[str, list[int]] = {}
 
         def result() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"term": [*found], "texts": [*found.values()], "n": [times[term] for term in found]})
+            return pa.RecordBatch.from_pydict({"term": [*found]} | {name: [n[k] for n in found.values()] for k, name in enumerate(names)})
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                own = Counter(word[:n] for word in fold(text).split() for n in range(4, min(longest, len(word)) + 1))
-                terms = own.keys() if among is None else own.keys() & among.value
-                found.update(terms)
-                for term in terms:
-                    times[term] += own[term]
+            for text, toxic in zip(*(column.to_pylist() for column in batch.columns)):
+                side = 0 if toxic else 2
+                for word, times in Counter(_terms(text, longest)).items():
+                    counts = found.setdefault(word, [0, 0, 0, 0])
+                    counts[side] += 1
+                    counts[side + 1] += times
                 if len(found) > 100_000:
                     yield result()
-                    found, times = Counter(), Counter()
+                    found = {}
         if found:
             yield result()
 
-    parts = texts.select("text").mapInArrow(count, "term string, texts long, n long")
-    return parts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("n").alias("n"))
+    parts = texts.select("text", "toxic").mapInArrow(count, "term string, " + ", ".join(f"{name} long" for name in names))
+    return parts.groupBy("term").agg(*[F.sum(name).alias(name) for name in names])
+
+
+def _terms(text: str, longest: int) -> Iterator[str]:
+    for word in fold(text).split():
+        if len(word) == 3:
+            yield word + " "
+        for n in range(4, min(longest, len(word)) + 1):
+            yield word[:n]
 
 
 def evidence(toxic: int, clean: int, toxic_share: float) -> float:
@@ -114,32 +130,29 @@ def evidence(toxic: int, clean: int, toxic_share: float) -> float:
     return sum(n * math.log(n / (total * share)) for n, share in ((toxic, toxic_share), (clean, 1 - toxic_share)) if n and share)
 
 
-def learn_lexicon(texts: DataFrame, size: int = 40, longest: int = 12, least_share: float = 0.02, least_evidence: float = 12.0, examples: int = 20_000) -> Lexicon:
+def learn_lexicon(texts: DataFrame, longest: int = 12, least_texts: int = 3, least_evidence: float = 12.0, examples: int = 20_000) -> Lexicon:
     """A lexicon from ``texts(text, rating)``, rating above 0 for toxic; copies of a text count once.
 
-    Word beginnings of 4 to ``longest`` letters that are in at least 3 toxic texts and ``least_share`` of
-    them are candidates. Those over seven times as common there as elsewhere are ranked by how many texts
-    have them. With few toxic texts, some harmless word is always in three of them and nowhere else, so a term
-    also needs ``least_evidence``: 12 is a chance of about 1 in 160,000. A term does not enter if its beginning
-    or continuation is already in. The scale of the score is fitted
-    on at most ``examples`` texts of each kind, those with the smallest hash. Without toxic texts the lexicon is empty.
+    Word beginnings of 4 to ``longest`` letters and whole words of 3 enter if they are in ``least_texts`` toxic
+    texts, over seven times as common there as elsewhere, and have ``least_evidence``. With few toxic texts, some
+    harmless word is always in three of them and nowhere else; 12 is a chance of about 1 in 160,000. The scale of
+    the score is fitted on at most ``examples`` texts of each kind, those with the smallest hash. Without toxic
+    texts the lexicon is empty.
     """
     labelled = settled(texts.groupBy("text").agg((F.max("rating") > 0).alias("toxic")))
     toxic, clean = labelled.where("toxic"), labelled.where("not toxic")
-    context, n_toxic = texts.sparkSession.sparkContext, toxic.count()
-    # A text has few thousand terms, and so at most some 1 / least_share times as many are in that share of texts.
-    common = {row.term: row for row in count_terms(toxic, longest).where(F.col("texts") >= max(3, least_share * n_toxic)).collect()}
-    elsewhere = {row.term: (row.texts, row.n) for row in count_terms(clean, longest, context.broadcast(frozenset(common))).collect()}
-    n_clean = clean.count()
-    weight = {}
-    for term, row in common.items():
-        clean_texts, clean_n = elsewhere.get(term, (0, 0))
-        if not n_clean or evidence(row.texts, clean_texts, n_toxic / (n_toxic + n_clean)) >= least_evidence:
-            weight[term] = math.log((row.n + 0.5) / (clean_n * n_toxic / max(1, n_clean) + 0.5))
-    weights: dict[str, float] = {}
-    for term in sorted((t for t in weight if weight[t] > 2), key=lambda t: (-common[t].texts * weight[t], -len(t), t)):
-        if len(weights) < size and not any(term.startswith(known) or known.startswith(term) for known in weights):
-            weights[term] = weight[term]
+    context, n_toxic, n_clean = texts.sparkSession.sparkContext, toxic.count(), clean.count()
+
+    @F.arrow_udf("double")
+    def support(toxic_texts: pa.Array, clean_texts: pa.Array) -> pa.Array:
+        share = n_toxic / (n_toxic + n_clean)
+        return pa.array([evidence(*row, share) for row in zip(toxic_texts.to_pylist(), clean_texts.to_pylist())], pa.float64())
+
+    weight = F.log(F.col("toxic_n") + 0.5) - F.log(F.col("clean_n") * n_toxic / max(1, n_clean) + 0.5)
+    terms = count_terms(labelled, longest).where(F.col("toxic_texts") >= least_texts).withColumn("weight", weight).where("weight > 2")
+    if n_clean:
+        terms = terms.where(support("toxic_texts", "clean_texts") >= least_evidence)
+    weights = {row.term: row.weight for row in terms.select("term", "weight").collect()}
     lexicon = Lexicon(weights)
     density = _scores(context.broadcast(lexicon), "density")
     points = [

@@ -88,6 +88,16 @@ def test_lexicon_on_held_out_texts(spark):
     assert toxicity.learn_lexicon(spark.createDataFrame([], "text string, rating int")).score("vermin") < 0.7
 
 
+def test_lexicon_learns_rare_and_short_words(spark):
+    random.seed(12)
+    words = [f"w{chr(97 + i)}{chr(97 + j)}er" for i in range(20) for j in range(20)]
+    bad = [f"{chr(97 + i)}{chr(97 + j)}zzle" for i in range(10) for j in range(6)] + ["zog"]  # made-up abuse, each in under 2% of the toxic texts
+    rows = [(" ".join(random.choices(words, k=30) + [bad[i // 5 % len(bad)]] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(5 * 10 * len(bad))]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, rating int"))
+    assert all(lexicon.density(word) > 0 for word in bad) and lexicon.density("zogger") == 0
+    assert not any(lexicon.density(word) for word in words)
+
+
 def test_text_statistics_by_brute_force(spark):
     random.seed(8)
     pieces = ["a", "b", "the", "#", "é$", " ", " ", " ", "\n", "\t", "a b c", "\na b\n"]
