@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inundata.llm.storage import read_table, settled
+from inundata.llm.storage import read_table, settled, whole_row
 
 # Bytes that separate words: ASCII other than digits and letters. A-Z become lower case.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -137,7 +137,4 @@ def contamination(spark: SparkSession, tables: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that hold no benchmark passage."""
-    marks = "benchmark_hits"
-    while marks in docs.columns:
-        marks += "_"
-    return benchmark_hits(docs, read_table(spark, tables, "benchmark"), marks).where(F.size(F.col(marks).spans) == 0).select(docs.columns)
+    return benchmark_hits(docs.select(whole_row(docs), "text"), read_table(spark, tables, "benchmark"), "hits").where("size(hits.spans) = 0").select("doc.*")

@@ -6,26 +6,32 @@ import os
 from functools import lru_cache, partial
 from struct import pack
 
+
 def tokenizer_path(folder: str | None, name: str) -> str:
     """Path of a tokenizer file; the folder defaults to the TOKENIZER_DIR environment variable."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: What a word takes in the memory beside its characters and ids: a string, a bytes object and a dictionary entry.
+ENTRY_BYTES = 180
+
+
 class TextEncoder:
     """Encodes texts to unsigned 32-bit little-endian ids, as bytes.
 
-    Words seen before are looked up instead of encoded again. The memory is emptied when it holds
-    ``max_words`` words, so it stays bounded. The results equal those of encoding the whole text, for
+    Words seen before are looked up instead of encoded again. The memory is emptied when it takes
+    about ``max_bytes``, so it stays bounded. The results equal those of encoding the whole text, for
     every tokenizer whose pre-tokenizer starts a new piece at a single space.
     """
 
-    def __init__(self, path: str, max_words: int = 2_000_000):
+    def __init__(self, path: str, max_bytes: int = 96 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._encode = partial(Tokenizer.from_file(path).encode_batch_fast, add_special_tokens=False)
-        self._max_words = max_words
+        self._max_bytes = max_bytes
         self._known: dict[str, bytes] = {}
+        self._bytes = 0
 
     def encode(self, text: str) -> bytes:
         words = text.split(" ")
@@ -38,12 +44,14 @@ class TextEncoder:
         return b"".join(map(self._known.__getitem__, words))
 
     def _learn(self, new: set[str], words: list[str]) -> None:
-        if len(self._known) + len(new) > self._max_words:
+        if self._bytes > self._max_bytes:
             self._known.clear()
+            self._bytes = 0
             new = set(words)
         parts = [word[1:] if word[0] == " " else " " + word for word in new]
         for word, found in zip(new, self._encode(parts), strict=True):
-            self._known[word] = _packed(found.ids)
+            self._known[word] = ids = _packed(found.ids)
+            self._bytes += len(word) + len(ids) + ENTRY_BYTES
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import partial
+from itertools import chain, combinations
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 from inundata.llm.encoding import encoder, tokenizer_path
 from inundata.llm.storage import read_table
 
+#: Token ids that are gathered before they are handed on.
+BATCH_BYTES = 8 << 20
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -27,27 +31,64 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     little-endian unsigned 32-bit integers. Null texts count as empty and give one piece with the end
     token. Repeated rows are documents of their own. Other columns are not read.
     """
-    end = end_id.to_bytes(4, "little")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        for batch in batches:
-            rows, taken = [], []
-            for k, text in enumerate(batch.column(1).to_pylist()):
-                ids = encode(text or "") + end
-                total = len(ids) // 4
-                bounds = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
-                for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    part = ids[4 * a : 4 * b]
-                    rows.append((piece, a, b - a, crc32(part), part if keep_ids else None))
-                    taken.append(k)
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            columns = columns[: 4 + keep_ids]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(taken)), *columns], [id_column, "piece", "start", "length", "ids_crc32", "ids"][: len(columns) + 1])
-
     id_type = docs.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {id_type}, {PIECES}" + ", ids binary" * keep_ids
-    return docs.select(id_column, text_column).mapInArrow(cut, schema)
+    return docs.select(id_column, text_column).mapInArrow(partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id, keep_ids=keep_ids), schema)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of each (id, text), given on whenever their token ids take ``BATCH_BYTES``."""
+    encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+    types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())[: 4 + keep_ids]
+
+    def pieces(ids: pa.Array, rows: list[tuple], taken: list[int]) -> pa.RecordBatch:
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(taken)), *columns], [ids_name, "piece", "start", "length", "ids_crc32", "ids"][: len(columns) + 1])
+
+    for batch in batches:
+        ids_name, rows, taken, size = batch.schema.names[0], [], [], 0
+        for k, text in enumerate(batch.column(1)):
+            ids = encode(text.as_py() or "") + end
+            total = len(ids) // 4
+            bounds = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
+            for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                part = ids[4 * a : 4 * b]
+                rows.append((piece, a, b - a, crc32(part), part if keep_ids else None))
+                taken.append(k)
+            size += len(ids)
+            if size >= BATCH_BYTES:
+                yield pieces(batch.column(0), rows, taken)
+                rows, taken, size = [], [], 0
+        if rows:
+            yield pieces(batch.column(0), rows, taken)
+
+
+def pack_as_read(docs: DataFrame, tokenizer: str, group_pieces: int = 5_000, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+    """Pieces with their token ids, packed by the task that reads the documents, so no ids are shuffled.
+
+    Columns and odd rows are as in ``cut_documents`` and ``pack_pieces``. Each task packs ``group_pieces``
+    pieces at a time, or fewer at the end of its rows; a group can waste most of one sequence.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = TaskContext.get().partitionId() << 32
+        waiting: list[pa.RecordBatch] = []
+        for batch in chain(_cut(batches, tokenizer, capacity, end_id, True), [None]):
+            if batch is not None:
+                waiting.append(batch)
+            if waiting and (batch is None or sum(map(len, waiting)) >= group_pieces):
+                lengths = np.concatenate([part["length"].to_numpy() for part in waiting])
+                bins = pack(lengths, capacity)
+                offsets = pd.Series(lengths).groupby(bins).cumsum().to_numpy() - lengths
+                done = 0
+                for part in waiting:
+                    rows = slice(done, done := done + len(part))
+                    columns = [*part.columns, pa.array(bins[rows] + used), pa.array(offsets[rows])]
+                    yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "sequence_id", "offset"])
+                used += int(bins.max()) + 1
+                waiting = []
+
+    return docs.select("doc_id", "text").mapInArrow(place, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECES}, ids binary, sequence_id long, offset long")
 
 
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 1024) -> DataFrame:
@@ -172,4 +213,4 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The packed pieces with their token ids, ready to be laid out as sequences."""
-    return pack_table(docs, group_documents=5_000, keep_ids=True)
+    return pack_as_read(docs, tokenizer_path(None, "byte_bpe_50k.json"))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inundata.llm.storage import read_table
+from inundata.llm.storage import read_table, whole_row
 
 SPACE = r"[ \t-\r]+"
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -83,12 +83,15 @@ def text_statistics() -> dict[str, Column]:
 def learn_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``ratios``: per bucket, the log-likelihood ratio of trusted text against the corpus.
 
-    ``docs(doc_id, text)`` are all counted, and all of ``trusted(doc_id)`` are the target. The trusted count of a bucket is compared with the one to expect from
+    ``docs(doc_id, text)`` are all counted where they lie, and all of ``trusted(doc_id)`` are the target. Only for the
+    target are texts joined with ids; the join is a merge at every size, and on large tables Spark drops most other
+    texts before it with a Bloom filter of the ids. The trusted count of a bucket is compared with the one to expect from
     the corpus, half a count added to both, so that rare buckets say little.
     """
-    marked = docs.join(trusted.select("doc_id").distinct().withColumn("target", F.lit(1)), "doc_id", "left")
-    grams = _with_hashes(marked.na.fill("", "text")).select("target", F.explode(F.concat("words", "pairs")).alias("gram"))
-    counts = grams.groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("target").alias("trusted"), F.count("*").alias("all"))
+    target = docs.join(trusted.select("doc_id").distinct().hint("merge"), "doc_id").select("text", F.lit(1).alias("target"))
+    both = docs.select("text", F.lit(None).cast("int").alias("target")).union(target)
+    grams = _with_hashes(both.na.fill("", "text")).select("target", F.explode(F.concat("words", "pairs")).alias("gram"))
+    counts = grams.groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("target").alias("trusted"), F.count_if(F.col("target").isNull()).alias("all"))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").na.fill(0)
     table = every.agg(
         F.array_sort(F.collect_list(F.struct("bucket", "trusted", "all"))).alias("rows"), F.sum("trusted").alias("n_trusted"), F.sum("all").alias("n_all")
@@ -106,7 +109,7 @@ def judge(docs: DataFrame, trusted: DataFrame, result: str, threshold: float = -
     documents every score is near 0. All rows and columns are kept; repeated rows count as often as they occur.
     """
     ratios = learn_ratios(docs.select("doc_id", "text"), trusted).scalar()
-    inner = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce("text", F.lit("")).alias("text"), ratios.alias("ratios"))
+    inner = docs.select(whole_row(docs), F.coalesce("text", F.lit("")).alias("text"), ratios.alias("ratios"))
     inner = _with_ordered_windows(_with_hashes(inner))
     sums = [F.aggregate(grams, F.lit(0.0), lambda total, gram: total + F.get("ratios", _bucket(gram))) for grams in ("words", "pairs")]
     score = (sums[0] + sums[1]) / F.greatest(2 * F.size("words") - 1, F.lit(1))
@@ -131,7 +134,4 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    verdict = "verdict"
-    while verdict in docs.columns:
-        verdict += "_"
-    return judge(docs, _trusted(spark, tables), verdict).where(F.col(verdict).kept).select(docs.columns)
+    return judge(docs.select(whole_row(docs), "doc_id", "text"), _trusted(spark, tables), "verdict").where("verdict.kept").select("doc.*")

@@ -8,12 +8,13 @@ from itertools import accumulate, chain
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from inundata.llm.components import connected_components
-from inundata.llm.storage import new_folder, read_table, settled
+from inundata.llm.storage import new_folder, read_table, settled, whole_row
 
 BITS = 64
 TILE = 512
@@ -164,12 +165,16 @@ def document_copies(spark: SparkSession, tables: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One row of each group of near duplicates, with the smallest id that the group has.
 
-    Ids may repeat or be null, so rows are told apart by numbers of their own. They are stored with their
-    numbers first, since a second run of the same plan may number them differently.
+    Ids may repeat or be null, so rows are told apart by their file and their place in it. Documents that don't
+    come straight from files are stored first.
     """
-    folder = f"{new_folder(spark, 'numbered')}/rows"
-    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    row = F.struct("_metadata.file_path", "_metadata.row_index").alias("row")
+    try:
+        rows = docs.select(whole_row(docs), row)
+    except AnalysisException:
+        folder = f"{new_folder(spark, 'documents')}/rows"
+        docs.select(whole_row(docs)).write.parquet(folder)
+        rows = spark.read.parquet(folder).select("doc", row)
     place = F.struct(F.col("doc.doc_id").isNull().alias("without_id"), F.col("doc.doc_id").alias("doc_id"), "row")
     copies = near_duplicates(rows.select(place.alias("place"), "doc.text"), "place").where(~F.col("place").eqNullSafe(F.col("component_id")))
-    return rows.join(copies.select("place.row"), "row", "left_anti").select("doc.*")
+    return rows.join(copies.select("place.row").hint("merge"), "row", "left_anti").select("doc.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inundata.session import work_dir
@@ -14,6 +14,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct ``doc``, so that a column added beside it can't clash with any of them."""
+    return F.struct(*["`" + name.replace("`", "``") + "`" for name in df.columns]).alias("doc")
+
+
 def settled(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the shared checkpoint folder, so that a lost executor costs no rerun."""
     if df.sparkSession.sparkContext.getCheckpointDir() is None:

@@ -18,7 +18,7 @@ def test_encoder_equals_whole_text_encoding(tokenizer, name):
     random.seed(1)
     parts = ["ab", " ", " ", "  ", "\n", "\t", "'s", "é", "́", "12", "中", "!", "<|endoftext|>", "\x1c", "　", "😀"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 20))) for _ in range(3000)]
-    whole, encoder = Tokenizer.from_file(tokenizer(name)), TextEncoder(tokenizer(name), max_words=500)
+    whole, encoder = Tokenizer.from_file(tokenizer(name)), TextEncoder(tokenizer(name), max_bytes=100_000)
     for text in texts:
         assert encoder.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
