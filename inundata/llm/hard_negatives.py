@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inundata.llm.storage import new_folder, opened
+from inundata.llm.storage import new_folder, opened, settled
 
 #: Bits per dimension of the rotated query vector.
 QUERY_BITS = 6
@@ -207,7 +207,7 @@ def mine(
     chosen = index.where(anchors).select("id", "label", "vector").dropDuplicates(["id"])
     whole = F.array(F.struct(F.lit(None).cast("long").alias("positive_id"), F.lit(None).cast("long").alias("positive_score")))
     near = nearest(index, chosen.withColumn("ranges", whole), dimensions or 1, True, positives)
-    pairs = near.groupBy("anchor_id", F.col("id").alias("positive_id")).agg(F.max("score").alias("positive_score"))
+    pairs = settled(near.groupBy("anchor_id", F.col("id").alias("positive_id")).agg(F.max("score").alias("positive_score")))
     ranges = pairs.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("ranges"))
     searches = chosen.join(ranges, "id")
     found = nearest(index, searches, dimensions or 1, False, negatives, percent)
