@@ -10,18 +10,19 @@ import zlib
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from inundata.operators import model, raster, reports, spatial, upsert
 from inundata.plans import reporting, terrain
-from inundata.session import store_dir
+from inundata.session import store_dir, work_dir
 from inundata.sources import sinks
 from inundata.sources.tables import read_table
 
 RUNS_TABLE = "training_runs"
 TRAINING_TABLE = "training_data"
 POI_FEATURES_TABLE = "poi_features"
+POI_VERSIONS_TABLE = "poi_feature_versions"
 GEOGRAPHIC_EPSG, METRIC_EPSG = 4326, 31982
 
 
@@ -135,24 +136,35 @@ def train_flood_model(spark: SparkSession, root: str) -> DataFrame:
     return train(spark, root)[1]
 
 
-def trained_model(spark: SparkSession, root: str, params: dict | None = None, store: str | None = None) -> PipelineModel:
-    """The newest stored model of these labelled points and settings; trains one if there is none."""
+def trained_run(spark: SparkSession, root: str, params: dict | None = None, store: str | None = None) -> Row:
+    """The newest stored run of these labelled points and settings; trains a model if there is none."""
     store = store or store_dir(spark)
     runs = os.path.join(store, RUNS_TABLE)
-    if sinks.table_exists(spark, runs):
-        mark = _input_mark(read_table(spark, root, "labelled_points", ["point_id", *model.FEATURES, model.LABEL]), params)
-        same = spark.read.parquet(runs).filter(F.col("model_path").contains(f"flood-gbt-{mark}-"))
-        newest = reports.latest_model_version(same).first()
-        if newest is not None:
-            return PipelineModel.load(newest.model_path)
-    return train(spark, root, params, store)[0]
+    mark = _input_mark(read_table(spark, root, "labelled_points", ["point_id", *model.FEATURES, model.LABEL]), params)
+
+    def newest() -> Row | None:
+        if sinks.table_exists(spark, runs):
+            same = spark.read.parquet(runs).filter(F.col("model_path").contains(f"flood-gbt-{mark}-"))
+            return reports.latest_model_version(same).first()
+        return None
+
+    found = newest()
+    if found is None:
+        train(spark, root, params, store)
+        found = newest()
+    return found
+
+
+def score_with_run(spark: SparkSession, root: str, run: Row) -> DataFrame:
+    """Probability and terrain-high flag that a run's model gives every POI, with its run_id."""
+    pois = read_table(spark, root, "poi_sites", ["poi_id", "station_id", "name", *model.FEATURES])
+    return model.score(PipelineModel.load(run.model_path), pois).select(
+        "poi_id", "station_id", "name", "probability", "geo_high", F.lit(run.run_id).alias("run_id"))
 
 
 def score_pois(spark: SparkSession, root: str, params: dict | None = None, store: str | None = None) -> DataFrame:
     """Model probability and terrain-high flag for every POI."""
-    pois = read_table(spark, root, "poi_sites", ["poi_id", "station_id", "name", *model.FEATURES])
-    return model.score(trained_model(spark, root, params, store), pois).select(
-        "poi_id", "station_id", "name", "probability", "geo_high")
+    return score_with_run(spark, root, trained_run(spark, root, params, store)).drop("run_id")
 
 
 EVALUATION = ("rows long, positives long, test_rows long, test_positives long, "
@@ -201,11 +213,11 @@ def build_training_table(spark: SparkSession, root: str, store: str | None = Non
     store = store or store_dir(spark)
     target = os.path.join(store, TRAINING_TABLE)
     # Staged first: a run without any complete row must leave the stored table as it was.
-    rows = sinks.write_snapshot(terrain.grid_training_rows(spark, root), os.path.join(store, TRAINING_TABLE + "_runs"))
+    rows = sinks.write_version(terrain.grid_training_rows(spark, root), os.path.join(store, TRAINING_TABLE + "_runs"))
     if rows.isEmpty():
         return rows
-    table = sinks.replace_table(rows, target)
-    sinks.replace_table(coverage(table.withColumn("point_id", F.struct("raster_id", "point_index"))),
+    table = sinks.write_version(rows, target)
+    sinks.write_version(coverage(table.withColumn("point_id", F.struct("raster_id", "point_index"))),
                         os.path.join(store, TRAINING_TABLE + "_coverage"))
     return table
 
@@ -229,9 +241,10 @@ def metric_terrain(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 
 def compute_poi_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Slope and curvature at each POI on the metric elevation grids, upserted by name.
+    """Slope and curvature at each POI on the metric elevation grids, merged by name into the stored table.
 
-    A POI without position, or outside every raster, gets NULLs. Returns the stored table.
+    A POI without position, or outside every raster, gets NULLs. Names that earlier runs stored stay.
+    Returns the stored table.
     """
     pois = read_table(spark, root, "poi_sites", ["poi_id", "name", "lon", "lat", "slope", "curvature",
                                                  "updated_at"])
@@ -242,25 +255,48 @@ def compute_poi_features(spark: SparkSession, root: str, store: str | None = Non
     updates = pois.select("poi_id", "name", "lon", "lat").join(found, "poi_id", "left").select(
         F.lit(int(uuid.uuid4().int % (1 << 62))).alias("batch_id"), F.col("poi_id").alias("update_seq"),
         F.lit(now_utc()).alias("batch_ts"), "name", "lon", "lat", "slope", "curvature")
-    current = pois.select("name", "lon", "lat", "slope", "curvature", "updated_at")
-    store = store or store_dir(spark)
-    return sinks.write_snapshot(upsert.upsert_by_name(current, updates), os.path.join(store, POI_FEATURES_TABLE))
+    target = os.path.join(store or store_dir(spark), POI_FEATURES_TABLE)
+    return sinks.write_version(upsert.upsert_by_name(stored_poi_features(spark, root, target), updates), target)
+
+
+def stored_poi_features(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """The newest version of the POI feature table, which starts with the values of ``poi_sites``."""
+    stored = sinks.newest_version(spark, target)
+    if stored is not None:
+        return stored
+    return read_table(spark, root, "poi_sites", ["name", "lon", "lat", "slope", "curvature", "updated_at"])
 
 
 def poi_features_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The stored POI features after a run of :func:`compute_poi_features`, without its batch number."""
-    return compute_poi_features(spark, root, store).drop("batch_id")
+    """The stored features of all POIs after a run of :func:`compute_poi_features`, without its batch number."""
+    names = read_table(spark, root, "poi_sites", ["name"])
+    return compute_poi_features(spark, root, store).drop("batch_id").join(names, "name", "left_semi")
 
 
-def upsert_poi_features(spark: SparkSession, root: str) -> DataFrame:
-    """Stored POI features after merging every update batch by name."""
-    current = read_table(spark, root, "poi_sites", ["name", "lon", "lat", "slope", "curvature", "updated_at"])
-    updates = read_table(spark, root, "poi_feature_updates",
-                         ["batch_id", "update_seq", "batch_ts", "name", "lon", "lat", "slope", "curvature"])
-    return upsert.upsert_by_name(current, updates)
+def feature_updates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "poi_feature_updates",
+                      ["batch_id", "update_seq", "batch_ts", "name", "lon", "lat", "slope", "curvature"])
 
 
-def upsert_and_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Merge the update batches and write a new snapshot of the POI feature table."""
-    store = store or store_dir(spark)
-    return sinks.write_snapshot(upsert_poi_features(spark, root), os.path.join(store, POI_FEATURES_TABLE))
+def upsert_poi_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge the update batches by name into the stored POI feature table; returns its new version.
+
+    ``store`` is the folder of the table that other jobs use too. By default a new table is begun from ``poi_sites``.
+    """
+    target = os.path.join(store or work_dir(spark, "poi-features"), POI_FEATURES_TABLE)
+    return sinks.write_version(upsert.upsert_by_name(stored_poi_features(spark, root, target), feature_updates(spark, root)), target)
+
+
+def poi_feature_versions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every version of each POI's features with the time for which it was valid.
+
+    The update batches are merged into the stored history in ``store``. By default a new history is begun from
+    ``poi_sites``; of POIs that share a name, the one with the greatest id counts.
+    """
+    target = os.path.join(store or work_dir(spark, "poi-versions"), POI_VERSIONS_TABLE)
+    history = sinks.newest_version(spark, target)
+    if history is None:
+        sites = read_table(spark, root, "poi_sites", ["poi_id", "name", "lon", "lat", "slope", "curvature"])
+        first = sites.groupBy("name").agg(F.max_by(F.struct("lon", "lat", "slope", "curvature"), "poi_id").alias("r"))
+        history = first.select("name", F.lit(None).cast("long").alias("batch_id"), "r.*", F.lit(None).cast("timestamp").alias("valid_from"))
+    return sinks.write_version(upsert.add_versions(history, feature_updates(spark, root)), target)

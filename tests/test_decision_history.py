@@ -10,6 +10,7 @@ import pytest
 from inundata.operators import decisions as dec
 from inundata.operators import reports
 from inundata.plans import decisions, exposure, monitoring, terrain, training
+from inundata.sources import sinks
 
 FEW_ROUNDS = {"maxIter": 3}
 
@@ -119,7 +120,7 @@ def test_poi_features_on_warped_and_on_metric_rasters(spark, sf, tmp_path):
 
 def test_model_trained_on_the_stored_terrain_table(spark, sf, tmp_path):
     row = training.train_on_terrain_table(spark, sf, FEW_ROUNDS, str(tmp_path)).first()
-    stored = spark.read.parquet(str(tmp_path / training.TRAINING_TABLE))
+    stored = sinks.newest_version(spark, str(tmp_path / training.TRAINING_TABLE))
     assert row.rows == stored.count() and row.positives == stored.filter("is_flooded = 1").count()
     assert row.test_rows == -(-3 * row.rows // 10) == row.tn + row.fp + row.fn + row.tp
     assert row.fn + row.tp == row.test_positives and len(os.listdir(tmp_path / "models")) == 1

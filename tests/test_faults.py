@@ -87,8 +87,8 @@ def test_impact_advice_tells_unmapped_from_unexposed(spark):
 
 
 def test_upsert_writes_a_snapshot_each_time(spark, sf, tmp_path):
-    first = training.upsert_and_store(spark, sf, str(tmp_path))
-    second = training.upsert_and_store(spark, sf, str(tmp_path))
+    first = training.upsert_poi_features(spark, sf, str(tmp_path))
+    second = training.upsert_poi_features(spark, sf, str(tmp_path))
     assert len(list((tmp_path / training.POI_FEATURES_TABLE).glob("snapshot=*"))) == 2
     assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
 
