@@ -8,10 +8,12 @@ module state the same results in plain SQL and serve as test oracles.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inundata.operators import messages as msg
 from inundata.operators import reports
 from inundata.operators import station_state as state
+from inundata.operators.sensors import CHUNK_US, with_previous
 from inundata.sources.tables import read_table
 
 MESSAGE_COLUMNS = ["station_id", "ts", "seq", "topic", "payload"]
@@ -63,3 +65,21 @@ def analysis_gate(spark: SparkSession, root: str) -> DataFrame:
 def sensor_severity_series(spark: SparkSession, root: str) -> DataFrame:
     """Water and rain readings on one 0-3 severity scale."""
     return reports.sensor_severity_series(readings(spark, root))
+
+
+def station_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """How reliably each station reports: readings, rejects, longest silence, and how often its sensors are fresh."""
+    messages = sensor_messages(spark, root)
+    parsed, rejects = msg.parse_sensor_messages(messages), msg.sensor_message_rejects(messages)
+    timed = parsed.select("station_id", "seq", F.unix_micros("ts").alias("us"))
+    gaps = with_previous(timed.withColumn("chunk", F.floor(F.col("us") / F.lit(CHUNK_US)).cast("long")), ["us"])
+    silence = gaps.groupBy("station_id").agg(F.max((F.col("us") - F.col("prev_us")) / 1e6).alias("longest_silence_s"))
+    heard = parsed.select("station_id", "ts", F.lit(True).alias("read")).unionByName(rejects.select("station_id", "ts", F.lit(False).alias("read")))
+    counts = heard.groupBy("station_id").agg(
+        F.count_if("read").alias("readings"), F.count_if(~F.col("read")).alias("rejects"), F.max("ts").alias("last_heard"))
+    fresh = state.sensor_freshness(parsed).groupBy("station_id").agg(
+        *[F.avg((F.col(f"{s}_status") == "fresh").cast("int")).alias(f"{s}_fresh_share") for s in ("water", "rain")])
+    stations = read_table(spark, root, "stations", ["station_id", "name", "firmware"])
+    return (stations.join(counts, "station_id", "left").join(silence, "station_id", "left").join(fresh, "station_id", "left")
+            .na.fill(0, ["readings", "rejects"])
+            .select("station_id", "name", "firmware", "readings", "rejects", "last_heard", "longest_silence_s", "water_fresh_share", "rain_fresh_share"))
