@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inundata.llm.storage import settled
 
 
+#: Tasks that the rows of one key are dealt to at most.
+SPREAD = 64
+
+
+def share(column: str) -> Column:
+    """Which of the ``SPREAD`` parts of its key a row belongs to."""
+    return F.expr(f"pmod(xxhash64({column}), {SPREAD})")
+
+
+def with_least(rows: DataFrame, key: str, value: str, deal_by: str) -> DataFrame:
+    """The rows with ``least``: the smallest ``value`` among all rows of the same ``key``.
+
+    The rows of a key are dealt to several tasks by ``deal_by``, and the result for a key is repeated only for
+    the parts that it has. So one key can hold most of the rows.
+    """
+    dealt = rows.withColumn("part", share(deal_by))
+    least = dealt.groupBy(key).agg(F.min(value).alias("least"), F.collect_set("part").alias("parts"))
+    return dealt.join(least.select(key, "least", F.explode("parts").alias("part")), [key, "part"]).drop("part")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of ``links(a, b)``; the component is its smallest node.
 
@@ -29,12 +49,11 @@ def _hand_over(edges: DataFrame, larger: bool) -> DataFrame:
     """Links from each node's larger (or smaller) neighbours to the smallest node around it; a > b throughout."""
     both = edges.union(edges.select("b", "a")) if larger else edges
     around = both.toDF("node", "other")
-    smallest = around.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low"))
-    near = around.join(smallest, "node")
+    near = with_least(around, "node", "other", deal_by="other").select("node", "other", F.least("node", "least").alias("low"))
     if larger:
         moved = near.where("other > node").select(F.col("other").alias("a"), F.col("low").alias("b"))
     else:
-        moved = near.select(F.col("other").alias("a"), F.col("low").alias("b")).union(smallest.toDF("a", "b"))
+        moved = near.select(F.col("other").alias("a"), F.col("low").alias("b")).union(near.select("node", "low"))
     return moved.where("a <> b").distinct()
 
 

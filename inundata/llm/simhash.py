@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from inundata.llm.components import connected_components
+from inundata.llm.components import connected_components, share, with_least
 from inundata.llm.storage import new_folder, read_table, settled, whole_row
 
 BITS = 64
@@ -146,13 +146,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Fingerprints are 16 hexadecimal digits. Null texts count as empty, and all texts without words are
     near each other. Repeated rows each give a row. A null id takes part but never names a component
     that has another id. Other columns of ``docs`` are not read, and an empty table gives an empty result.
+    Documents with the same fingerprint, and fingerprints of the same group, are dealt to several tasks.
     """
-    prints = settled(docs.select(F.col(id_column).alias("id"), fingerprints(text_column, shingle_words).alias("fp")))
-    firsts = settled(prints.groupBy("fp").agg(F.min("id").alias("first")))
+    prints = settled(docs.select(F.col(id_column).alias("id"), fingerprints(text_column, shingle_words).alias("fp")).withColumn("part", share("id")))
+    firsts = settled(prints.groupBy("fp").agg(F.min("id").alias("first"), F.collect_set("part").alias("parts")))
     groups = connected_components(near_links(firsts.select("fp"), max_distance))
-    grouped = firsts.join(groups, firsts["fp"] == groups["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
-    named = grouped.join(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("fp", "component_id")
-    return prints.join(named, "fp").select(
+    grouped = firsts.join(groups, firsts["fp"] == groups["node"], "left").select("fp", "first", "parts", F.coalesce("component", "fp").alias("component"))
+    named = with_least(grouped, "component", "first", deal_by="fp").select("fp", F.col("least").alias("component_id"), F.explode("parts").alias("part"))
+    return prints.join(named, ["fp", "part"]).select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 
 from inundata.llm import decontamination, simhash
-from inundata.llm.components import connected_components
+from inundata.llm.components import connected_components, with_least
 
 
 def brute_components(ids, prints, near):
@@ -34,6 +34,28 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {300: 300, 301: 300}
 
 
+def test_least_value_of_a_key_that_holds_most_rows(spark):
+    rows = [(1, k, (k * 37) % 1000 + 5) for k in range(1000)] + [(2, 7, 3), (2, 7, 3), (3, 0, None)]
+    found = with_least(spark.createDataFrame(rows, "k int, item int, v int"), "k", "v", deal_by="item").collect()
+    assert sorted((r.k, r.item, r.v or 0, r.least) for r in found) == sorted((k, i, v or 0, {1: 5, 2: 3, 3: None}[k]) for k, i, v in rows)
+
+
+def test_groups_by_brute_force(spark):
+    random.seed(8)
+    words = [f"w{i}" for i in range(400)]
+    rows = []
+    for _ in range(12):
+        text = random.choices(words, k=random.choice([3, 60, 400]))
+        for _ in range(8):
+            rows.append((len(rows), " ".join(text)))
+            text = text if random.random() < 0.4 else [*text, random.choice(words)]
+    rows += [(len(rows) + k, text) for k, text in enumerate([None, "", " \n", rows[0][1]] + [rows[20][1]] * 200)]
+    prints = {i: simhash.fingerprint((text or "").encode()) for i, text in rows}
+    expected = brute_components([i for i, _ in rows], prints, lambda a, b: (a ^ b).bit_count() <= 4)
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.fingerprint, r.component_id) for r in found) == [(i, f"{prints[i]:016x}", expected[i]) for i, _ in rows]
+
+
 def test_fingerprint_by_definition():
     def plain(text):
         words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
