@@ -1,8 +1,8 @@
 """Web archives in seekable Zstandard bundles: any record can be read without unpacking the rest.
 
 A bundle is a series of independent Zstandard frames, each with some whole WARC records, and a footer
-in a skippable frame that lists the frames' sizes. The index table maps each record to its frame and
-to its place inside the unpacked frame.
+in a skippable frame that lists the frames' sizes. The index table maps the id of each record to its frame
+and to its place inside the unpacked frame.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 FOOTER = "<IBI"  # number of frames, descriptor, magic number
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-INDEX = "file string, frame int, place long, size long"
+INDEX = "page_id long, file string, frame int, place long, size long"
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -73,24 +73,25 @@ def write_archives(marked: DataFrame, folder: str, date: str = "2025-01-01T00:00
         pack = zstandard.ZstdCompressor(level=6).compress
         with store.open_output_stream(path, compression=None) as out:
 
-            def close(parts: list[bytes]) -> pa.RecordBatch:
+            def close(ids: list[int | None], parts: list[bytes]) -> pa.RecordBatch:
                 packed = pack(b"".join(parts))
                 out.write(packed)
                 ends = list(accumulate(map(len, parts)))
                 sizes.append((len(packed), ends[-1]))
-                columns = [[name] * len(parts), [len(sizes) - 1] * len(parts), [0, *ends[:-1]], [len(part) for part in parts]]
-                return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64(), pa.int64()))], ["file", "frame", "place", "size"])
+                columns = [ids, [name] * len(parts), [len(sizes) - 1] * len(parts), [0, *ends[:-1]], [len(part) for part in parts]]
+                return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64()))], ["page_id", "file", "frame", "place", "size"])
 
-            parts, held = [], 0
+            ids, parts, held = [], [], 0
             for batch in batches:
                 for row in zip(*(column.to_pylist() for column in batch.columns)):
+                    ids.append(row[0])
                     parts.append(record(*row, date))
                     held += len(parts[-1])
                     if held >= frame_bytes:
-                        yield close(parts)
-                        parts, held = [], 0
+                        yield close(ids, parts)
+                        ids, parts, held = [], [], 0
             if parts:
-                yield close(parts)
+                yield close(ids, parts)
             table = b"".join(struct.pack("<II", *pair) for pair in sizes) + struct.pack(FOOTER, len(sizes), 0, SEEKABLE_MAGIC)
             out.write(struct.pack("<II", SKIPPABLE_MAGIC, len(table)) + table)
 
@@ -132,8 +133,9 @@ def parse(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to, url, html) of the records that ``index`` lists.
 
-    The full index reads everything; any part of it reads only the frames that hold its records. A
-    revisit tells size and digest of its payload, but its html is null.
+    The full index reads everything; any part of it, such as the rows of some ``page_id``, reads only the
+    frames that hold its records. A revisit tells size and digest of its payload, but its html is null; the
+    page that ``refers_to`` names has it.
     """
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()), ("html", pa.string())])
     number = lambda urn: int(text) if (text := (urn or "").removeprefix("<urn:page:").rstrip(">")) else None

@@ -161,6 +161,22 @@ def test_archive_round_trip_and_random_access(spark, table, fresh):
     assert one and all(r.html == dict((i, h or "") for i, _, h in pages)[r.page_id] for r in one if r.record_type == "response")
 
 
+def test_page_found_by_id_reads_one_frame(spark, fresh):
+    pages = spark.createDataFrame([(i, f"u{i}", f"page {i} " * 50) for i in range(20)], "page_id long, url string, html string")
+    where = Path(fresh())
+    where.mkdir()
+    index = web_archive.write_archives(web_archive.mark_revisits(pages).coalesce(1), str(where), frame_bytes=1000)
+    wanted = index.where("page_id = 13").first()
+    file = where / wanted.file
+    sizes = web_archive.Bundle(str(file))._sizes
+    start = sum(packed for packed, _ in sizes[: wanted.frame])
+    end, data = start + sizes[wanted.frame][0], file.read_bytes()
+    others = sum(packed for packed, _ in sizes)
+    file.write_bytes(bytes(start) + data[start:end] + bytes(others - end) + data[others:])  # only the wanted frame is still readable
+    found = web_archive.read_records(index.where("page_id = 13"), str(where)).collect()
+    assert [(r.page_id, r.html) for r in found] == [(13, "page 13 " * 50)]
+
+
 @pytest.mark.parametrize("job", [secret_scan.secrets_in_documents, personal_data.personal_data_in_documents, quality_rules.document_quality, toxicity.document_toxicity, graded_quality.document_grades])
 def test_jobs_on_empty_tables(spark, table, job):
     table("documents", [], "doc_id long, text string")
