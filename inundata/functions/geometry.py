@@ -16,6 +16,8 @@ from inundata.functions.projection import UTM22S, TransverseMercator
 _MAX = "1.7976931348623157E308D"
 LINE_TYPES = ("LineString", "MultiLineString")
 POLYGON_TYPES = ("Polygon", "MultiPolygon")
+# Up to this many vertices, a ring's edges are compared pair by pair within its row.
+SMALL_RING = 1000
 
 
 def finite(v: str) -> str:
@@ -60,14 +62,14 @@ def ring_self_crosses(r: str) -> str:
             f"j -> NOT (i = 0 AND j = {m} - 2) AND {cross}))")
 
 
-def geometry_valid(parts: str, geom_type: str) -> str:
-    """Validity of raw ``parts`` of a ``geom_type``; see ``validate_map_features``."""
+def geometry_valid(parts: str, geom_type: str, small_ring: int = SMALL_RING) -> str:
+    """Validity of raw ``parts`` of a ``geom_type``, but for crossing edges of rings with more than ``small_ring`` vertices."""
     vertices_ok = (f"forall({parts}, p -> p IS NOT NULL AND size(p) > 0 AND "
                    f"forall(p, r -> r IS NOT NULL AND size(r) > 0 AND "
                    f"forall(r, v -> v IS NOT NULL AND {finite('v.x')} AND {finite('v.y')})))")
     lines_ok = f"forall({parts}, p -> forall(p, r -> size(array_distinct(r)) >= 2))"
     rings_ok = (f"forall({parts}, p -> forall(p, r -> CASE WHEN size(r) < 4 THEN false "
-                f"WHEN r[0] != r[size(r) - 1] THEN false ELSE NOT {ring_self_crosses('r')} END))")
+                f"WHEN r[0] != r[size(r) - 1] THEN false WHEN size(r) > {small_ring} THEN true ELSE NOT {ring_self_crosses('r')} END))")
     lines = ", ".join(f"'{t}'" for t in LINE_TYPES)
     polys = ", ".join(f"'{t}'" for t in POLYGON_TYPES)
     return (f"CASE WHEN {parts} IS NULL OR {geom_type} IS NULL OR size({parts}) = 0 THEN false "

@@ -25,6 +25,8 @@ CELL_M = 500.0
 MAX_PIECE_M = 500.0
 # Levels of the containment grid; the coarsest cells are CELL_M * 2**23 (over 4,000,000 km) wide.
 CONTAIN_LEVELS = 24
+# Cells for comparing a ring's edges are at least 2 to this power wide, in degrees or metres.
+FINEST_EDGE_LEVEL = -24
 # Levels of the nearest-line search, and how much wider the cells of each are.
 COARSE_LEVELS, COARSER = 6, 8
 
@@ -34,6 +36,38 @@ def dedupe_features(features: DataFrame) -> DataFrame:
     return features.dropDuplicates(["feature_id"])
 
 
+def with_large_rings(features: DataFrame, small_ring: int = geo.SMALL_RING) -> DataFrame:
+    """The polygons that have a ring of more than ``small_ring`` vertices."""
+    return features.filter(F.col("geom_type").isin(*geo.POLYGON_TYPES) & F.expr(f"exists(flatten(parts), r -> size(r) > {small_ring})"))
+
+
+def crossing_large_rings(features: DataFrame, small_ring: int = geo.SMALL_RING) -> DataFrame:
+    """``feature_id`` of polygons with a ring of more than ``small_ring`` vertices whose edges cross or touch.
+
+    Edges are filed in square cells about as wide as the edge is long, so each lies in at most 2 x 2 of them.
+    An edge meets the longer ones in the wider cells around it. So only edges that are near each other
+    are compared, in as many tasks as there are cells, however large the ring is.
+    """
+    large = with_large_rings(features, small_ring).select("feature_id", "parts").dropDuplicates(["feature_id"])
+    rings = large.select("feature_id", F.posexplode(F.flatten("parts")).alias("ring", "r")).filter(F.size("r") > small_ring)
+    rings = rings.withColumn("last", F.size("r") - 2)  # before the edges are listed, or each would carry its whole ring
+    edges = rings.select("feature_id", "ring", "last", F.posexplode(F.expr(
+        "transform(sequence(0, size(r) - 2), i -> struct(r[i] AS a, r[i + 1] AS b))")).alias("i", "e")).select("feature_id", "ring", "last", "i", "e.*")
+    edges = edges.filter(" AND ".join(geo.finite(f"{end}.{axis}") for end in "ab" for axis in "xy"))
+    extent = F.greatest(F.abs(F.col("a.x") - F.col("b.x")), F.abs(F.col("a.y") - F.col("b.y")), F.lit(2.0 ** FINEST_EDGE_LEVEL))
+    edges = edges.withColumn("own", F.ceil(F.log2(extent)).cast("int"))
+    levels = edges.agg(F.collect_set("own").alias("levels"))  # one row; an edge's length has few powers of two
+    filed = (edges.crossJoin(levels).withColumn("level", F.explode(F.expr("filter(levels, k -> k >= own)"))).drop("levels")
+             .withColumn("_side", F.pow(F.lit(2.0), F.col("level"))))
+    for axis in "xy":
+        low, high = F.least(f"a.{axis}", f"b.{axis}"), F.greatest(f"a.{axis}", f"b.{axis}")
+        filed = filed.withColumn(f"c{axis}", F.explode(F.sequence(_cell(low, F.col("_side")), _cell(high, F.col("_side")))))
+    cell = ["feature_id", "ring", "level", "cx", "cy"]
+    longer = filed.filter("level = own").select(*cell, F.col("i").alias("j"), F.col("a").alias("c"), F.col("b").alias("d"))
+    apart = "abs(i - j) > 1 AND abs(i - j) < last AND (own < level OR i < j)"
+    return filed.join(longer, cell).filter(f"{apart} AND {geo.segments_intersect('a', 'b', 'c', 'd')}").select("feature_id").distinct()
+
+
 def validate_features(features: DataFrame, tm: TransverseMercator = UTM22S) -> DataFrame:
     """Validity, metric parts and metric bounds of each distinct feature.
 
@@ -43,6 +77,10 @@ def validate_features(features: DataFrame, tm: TransverseMercator = UTM22S) -> D
     df = dedupe_features(features)
     valid = F.coalesce(F.expr(geo.geometry_valid("parts", "geom_type")), F.lit(False))
     df = df.select("feature_id", "layer", "geom_type", "tags", "srid", "parts", valid.alias("valid"))
+    # Most maps have no such ring; one look at the geometries spares them the joins.
+    if not with_large_rings(features).isEmpty():
+        crossing = crossing_large_rings(features).withColumn("_crossing", F.lit(True))
+        df = df.join(crossing, "feature_id", "left").withColumn("valid", F.col("valid") & F.col("_crossing").isNull())
     # Only valid features are projected; a vertex that does not project
     # (outside the zone's domain) makes the feature invalid.
     mparts = F.when(F.col("valid"), F.expr(geo.project_parts("parts", "srid", tm)))

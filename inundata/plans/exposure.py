@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inundata.functions.projection import UTM22S
 from inundata.operators import impact, spatial
+from inundata.sources import geojson, sinks
 from inundata.sources.tables import read_table
 
 FEATURE_COLUMNS = ["feature_id", "layer", "srid", "geom_type", "parts", "tags"]
@@ -41,6 +44,21 @@ def validate_map_features(spark: SparkSession, root: str) -> DataFrame:
                                               "xmin", "ymin", "xmax", "ymax")
 
 
+def load_geojson_layers(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Load a delivery of GeoJSON layers as the new version of the stored table ``map_features``; returns its rows.
+
+    Lines that can't be read, and features whose geometry is invalid, go to the table ``rejects`` with the
+    reason. The parsed delivery is stored first (``delivered``), so its text is read only once.
+    """
+    read = sinks.write_version(geojson.parse_features(geojson.read_lines(spark, folder)), os.path.join(store, "delivered"))
+    usable = read.filter(F.col("reason").isNull())
+    invalid = spatial.validate_features(usable).filter(~F.col("valid")).select("feature_id")
+    faulty = usable.join(invalid, "feature_id", "left_semi").withColumn("reason", F.lit("geometry not valid"))
+    rejects = read.filter(F.col("reason").isNotNull()).unionByName(faulty)
+    sinks.write_version(rejects.select("layer", "feature_id", "reason", "line"), os.path.join(store, "rejects"))
+    return sinks.write_version(usable.join(invalid, "feature_id", "left_anti").select(*FEATURE_COLUMNS), os.path.join(store, "map_features"))
+
+
 def layer_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Extent in metres of each map layer's valid features, and how many features are valid or not."""
     bounds = [extreme(F.when(F.col("valid"), F.col(c))).alias(c)
