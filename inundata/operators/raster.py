@@ -236,6 +236,19 @@ def warp_grids(grids: DataFrame, tm: TransverseMercator = UTM22S, edge_points: i
         F.greatest(F.lit(1), F.round((F.col("ymax") - F.col("ymin")) / F.col("s"))).cast("int").alias("theight"))
 
 
+def cell_corners(cells: DataFrame) -> DataFrame:
+    """The four cells around each corner point of a raster: ``raster_id, r0, c0, v00, v01, v10, v11``.
+
+    ``r0, c0`` is the upper left one. Corners without any value are left out, and absent cells are NULL.
+    """
+    offsets = [(0, 0), (0, 1), (1, 0), (1, 1)]
+    around = F.array(*[F.struct((F.col("row") - r).cast("long").alias("r0"), (F.col("col") - c).cast("long").alias("c0"),
+                                F.lit(2 * r + c).alias("k")) for r, c in offsets])
+    each = cells.filter(F.col("value").isNotNull()).select("raster_id", "value", F.inline(around))
+    return each.groupBy("raster_id", "r0", "c0").agg(
+        *[F.max(F.when(F.col("k") == 2 * r + c, F.col("value"))).alias(f"v{r}{c}") for r, c in offsets])
+
+
 def warp_to_metric(cells: DataFrame, grids: DataFrame, tm: TransverseMercator = UTM22S) -> DataFrame:
     """Bilinear resampling of geographic rasters onto their square-pixel metric grid.
 
@@ -245,44 +258,28 @@ def warp_to_metric(cells: DataFrame, grids: DataFrame, tm: TransverseMercator =
     ``raster_id, row, col, x, y, value`` plus the target grid columns.
     """
     src = grids.filter(F.col("epsg") == 4326)
-    targets = warp_grids(src, tm)
+    # The source grid is joined while there is one row per raster, before the cells are made.
+    targets = warp_grids(src, tm).join(src.select("raster_id", "x0", "y0", "dx", "dy", "width", "height"), "raster_id")
     rows = targets.select("*", F.explode(F.sequence(F.lit(0), F.col("theight") - 1)).alias("row"))
     t = spread(rows).select("*", F.explode(F.sequence(F.lit(0), F.col("twidth") - 1)).alias("col"))
     t = (t.withColumn("x", F.col("tx0") + (F.col("col") + 0.5) * F.col("s"))
          .withColumn("y", F.col("ty0") - (F.col("row") + 0.5) * F.col("s")))
     lon, lat = tm.inverse("x", "y")
-    t = t.withColumn("lon", lon).withColumn("lat", lat)
-    t = t.join(src.select("raster_id", "x0", "y0", "dx", "dy", "width", "height"), "raster_id")
-    fc = (F.col("lon") - F.col("x0")) / F.col("dx")
-    fr = (F.col("y0") - F.col("lat")) / F.col("dy")
-    t = t.withColumn("fc", fc).withColumn("fr", fr)
-    c0 = F.floor(F.col("fc") - 0.5)
-    r0 = F.floor(F.col("fr") - 0.5)
-    ax = F.col("fc") - 0.5 - c0
-    ay = F.col("fr") - 0.5 - r0
-    looks = F.array(
-        F.struct(F.floor("fr").alias("r"), F.floor("fc").alias("c"), F.lit(0.0).alias("w"), F.lit(True).alias("home")),
-        F.struct(r0.alias("r"), c0.alias("c"), ((1 - ax) * (1 - ay)).alias("w"), F.lit(False).alias("home")),
-        F.struct(r0.alias("r"), (c0 + 1).alias("c"), (ax * (1 - ay)).alias("w"), F.lit(False).alias("home")),
-        F.struct((r0 + 1).alias("r"), c0.alias("c"), ((1 - ax) * ay).alias("w"), F.lit(False).alias("home")),
-        F.struct((r0 + 1).alias("r"), (c0 + 1).alias("c"), (ax * ay).alias("w"), F.lit(False).alias("home")))
-    probe = t.select("raster_id", F.col("row").alias("trow"), F.col("col").alias("tcol"), "x", "y",
-                     "width", "height", F.inline(looks))
-    probe = probe.filter((F.col("r") >= 0) & (F.col("r") < F.col("height")) &
-                         (F.col("c") >= 0) & (F.col("c") < F.col("width")))
-    probe = probe.select("raster_id", "trow", "tcol", "x", "y", "w", "home",
-                         F.col("r").cast("int").alias("row"), F.col("c").cast("int").alias("col"))
-    got = probe.join(cells.filter(F.col("value").isNotNull()), ["raster_id", "row", "col"])
-    agg = got.groupBy("raster_id", "trow", "tcol").agg(
-        F.bool_or("home").alias("home_ok"),
-        F.sum(F.when(~F.col("home"), F.col("w") * F.col("value"))).alias("wv"),
-        F.sum(F.when(~F.col("home"), F.col("w"))).alias("ws"))
-    value = F.when(F.col("home_ok") & (F.col("ws") > 0), F.col("wv") / F.col("ws"))
-    out = t.select("raster_id", "row", "col", "x", "y", "s", "tx0", "ty0", "twidth", "theight") \
-        .join(agg.select("raster_id", F.col("trow").alias("row"), F.col("tcol").alias("col"),
-                         value.alias("value")), ["raster_id", "row", "col"], "left")
-    return out.select("raster_id", F.col("row").cast("int"), F.col("col").cast("int"),
-                      "x", "y", "value", "s", "tx0", "ty0", "twidth", "theight")
+    t = t.withColumn("fc", (lon - F.col("x0")) / F.col("dx")).withColumn("fr", (F.col("y0") - lat) / F.col("dy"))
+    t = t.withColumn("c0", F.floor(F.col("fc") - 0.5)).withColumn("r0", F.floor(F.col("fr") - 0.5))
+    # Sizes are estimated from the few grid rows, so without the hint all target cells could be broadcast.
+    got = t.join(cell_corners(cells).hint("merge"), ["raster_id", "r0", "c0"], "left")
+    ax, ay = F.col("fc") - 0.5 - F.col("c0"), F.col("fr") - 0.5 - F.col("r0")
+    weights = {"v00": (1 - ax) * (1 - ay), "v01": ax * (1 - ay), "v10": (1 - ax) * ay, "v11": ax * ay}
+    inside = ((F.col("fr") >= 0) & (F.col("fr") < F.col("height")) & (F.col("fc") >= 0) & (F.col("fc") < F.col("width")))
+    lower, right = F.floor("fr") > F.col("r0"), F.floor("fc") > F.col("c0")
+    home = F.when(lower, F.when(right, F.col("v11")).otherwise(F.col("v10"))).otherwise(
+        F.when(right, F.col("v01")).otherwise(F.col("v00")))
+    wv = sum(F.coalesce(w * F.col(v), F.lit(0.0)) for v, w in weights.items())
+    ws = sum(F.when(F.col(v).isNotNull(), w).otherwise(0.0) for v, w in weights.items())
+    value = F.when(inside & home.isNotNull() & (ws > 0), wv / ws)
+    return got.select("raster_id", F.col("row").cast("int"), F.col("col").cast("int"),
+                      "x", "y", value.alias("value"), "s", "tx0", "ty0", "twidth", "theight")
 
 
 def _coarse(v: Column, size: float) -> Column:

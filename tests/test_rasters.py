@@ -1,12 +1,14 @@
 """Raster jobs against plain loops over arrays."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from helpers import assert_same
+from inundata.operators import raster
 from inundata.plans import terrain
 from inundata.sources import sinks, xyz
 
@@ -104,3 +106,17 @@ def test_text_rasters(spark, tmp_path):
     grids = {r.raster_id: tuple(r)[1:] for r in sinks.newest_version(spark, str(tmp_path / "out" / "grids")).collect()}
     assert grids == {"007": (10.5, 0.5, 7, 2), "b": (3, 1, 3, 1)}
     assert {r.line for r in sinks.newest_version(spark, str(tmp_path / "out" / "rejects")).collect()} == {"x 5 1", "11 5", "11 nan 5", "11 5 6 7", "11 5 high"}
+
+
+def test_warping_broadcasts_no_cells(spark):
+    """The cells of a grid are far more than its one row, from which their size is estimated."""
+    size = 120
+    grids = spark.createDataFrame([("dem", 4326, -49.7, -31.1, 0.0003, 0.0003, size, size, None)],
+                                  "raster_id string, epsg int, x0 double, y0 double, dx double, dy double, width int, height int, nodata double")
+    line = spark.range(size).selectExpr("int(id) row")
+    cells = line.crossJoin(line.selectExpr("row col")).selectExpr("'dem' raster_id", "row", "col", "double(row) value")
+    warped = raster.warp_to_metric(cells, grids)
+    assert len(warped.collect()) > size * size / 2
+    plan = spark._jvm.PythonSQLUtils.explainString(warped._jdf.queryExecution(), "formatted")
+    sent = re.findall(r"BroadcastQueryStage \(\d+\), Statistics\(.*?rowCount=([^)]+)\)", plan.split("== Initial Plan ==")[0])
+    assert all(float(n) <= size for n in sent), sent
