@@ -99,7 +99,7 @@ def train_on(points: DataFrame, params: dict | None = None,
     the input and settings it was trained with.
     """
     spark = points.sparkSession
-    split = model.stratified_split(model.usable_points(points)).persist(StorageLevel.MEMORY_AND_DISK)
+    split = split_files(points)
     train_rows = split.filter(F.col("split") == "train")
     weight = train_rows.groupBy().agg(model.positive_weight().alias("positive_class_weight"))
     # Without any negative the weight would be 0, and no row would count.
@@ -124,6 +124,18 @@ def train_on(points: DataFrame, params: dict | None = None,
     return fitted, result, path
 
 
+def split_files(points: DataFrame) -> DataFrame:
+    """The usable points with their split, read from files.
+
+    Boosting runs several jobs a round over these rows. From files they come in as many tasks as their size asks
+    for, and no task has to carry the plan that split them.
+    """
+    spark = points.sparkSession
+    path = work_dir(spark, "split")
+    model.stratified_split(model.usable_points(points)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _input_mark(points: DataFrame, params: dict | None) -> str:
     """Stands for the training rows, whatever their order, and the settings."""
     rows, mark = points.distinct().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*points.columns))).first()

@@ -98,3 +98,12 @@ def test_reader_rejects_unknown_tables_and_columns(spark, sf):
         read_table(spark, sf, "no_such_table")
     with pytest.raises(Exception):
         read_table(spark, sf, "stations", ["no_such_column"])
+
+
+def test_boosting_reads_small_tables_in_few_tasks(spark):
+    """Each round runs several jobs over these rows, so tasks that hold almost nothing cost most of the time."""
+    columns = [f"double(id % {k + 7}) {c}" for k, c in enumerate(model.FEATURES)]
+    points = spark.range(2000).selectExpr("id point_id", *columns, "int(id % 9 = 0) is_flooded")
+    split = training.split_files(points)
+    assert split.filter("split = 'train'").rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert split.count() == 2000 and split.filter("split = 'test'").count() == 600
