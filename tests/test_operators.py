@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -264,3 +265,12 @@ def test_throttle_matches_sequential_rule(spark):
     samples = spark.createDataFrame(rows, "station_id long, ts timestamp, seq long, echo_us long, rain_contact boolean")
     got = sorted((r.station_id, r.seq) for r in sensors.throttle_readings(samples).collect())
     assert got == sorted(want)
+
+
+def test_samples_are_dealt_out_before_copies_are_sought(spark):
+    """A reading task must not keep all samples of its file in memory."""
+    samples = spark.range(10).selectExpr("id % 2 station_id", "timestamp_seconds(id) ts", "id % 5 seq", "id echo_us", "false rain_contact")
+    for found in (sensors.classify_water_level(samples), sensors.distinct_samples(samples)):
+        steps = re.findall(r"Exchange|HashAggregate", found._jdf.queryExecution().executedPlan().toString())
+        assert steps[-1] == "Exchange"
+        assert found.count() == 10
