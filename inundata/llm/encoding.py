@@ -19,9 +19,10 @@ ENTRY_BYTES = 180
 class TextEncoder:
     """Encodes texts to unsigned 32-bit little-endian ids, as bytes.
 
-    Words seen before are looked up instead of encoded again. The memory is emptied when it takes
-    about ``max_bytes``, so it stays bounded. The results equal those of encoding the whole text, for
-    every tokenizer whose pre-tokenizer starts a new piece at a single space.
+    Words seen before are looked up instead of encoded again. Their memory takes about ``max_bytes`` at most,
+    in two halves: when the newer one is full, it becomes the older one, and words still in use move on from there.
+    The results equal those of encoding the whole text, for every tokenizer whose pre-tokenizer starts a new
+    piece at a single space.
     """
 
     def __init__(self, path: str, max_bytes: int = 96 << 20):
@@ -31,6 +32,7 @@ class TextEncoder:
         self._encode = partial(Tokenizer.from_file(path).encode_batch_fast, add_special_tokens=False)
         self._max_bytes = max_bytes
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._bytes = 0
 
     def encode(self, text: str) -> bytes:
@@ -44,14 +46,20 @@ class TextEncoder:
         return b"".join(map(self._known.__getitem__, words))
 
     def _learn(self, new: set[str], words: list[str]) -> None:
-        if self._bytes > self._max_bytes:
-            self._known.clear()
-            self._bytes = 0
+        if self._bytes > self._max_bytes // 2:
+            self._older, self._known, self._bytes = self._known, {}, 0
             new = set(words)
-        parts = [word[1:] if word[0] == " " else " " + word for word in new]
-        for word, found in zip(new, self._encode(parts), strict=True):
-            self._known[word] = ids = _packed(found.ids)
-            self._bytes += len(word) + len(ids) + ENTRY_BYTES
+        unknown = new.difference(self._older)
+        for word in new - unknown:
+            self._keep(word, self._older[word])
+        if unknown:
+            parts = [word[1:] if word[0] == " " else " " + word for word in unknown]
+            for word, found in zip(unknown, self._encode(parts), strict=True):
+                self._keep(word, _packed(found.ids))
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self._known[word] = ids
+        self._bytes += len(word) + len(ids) + ENTRY_BYTES
 
 
 def _packed(ids: list[int]) -> bytes:

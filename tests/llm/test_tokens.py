@@ -23,6 +23,16 @@ def test_encoder_equals_whole_text_encoding(tokenizer, name):
         assert encoder.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_words_in_use_are_encoded_once_however_many_others_pass(tokenizer):
+    encoder, encoded = TextEncoder(tokenizer("word_bpe_49k.json"), max_bytes=20_000), []
+    encode = encoder._encode
+    encoder._encode = lambda parts: encoded.extend(parts) or encode(parts)
+    for i in range(1000):
+        encoder.encode(f"a common w{i}")
+    assert encoded.count(" common") == 1
+    assert len(encoder._known) + len(encoder._older) < 150
+
+
 def test_pieces_rebuild_every_document_and_fit_their_sequences(spark, table, tokenizer):
     folder = table("documents", [(i, text, "x") for i, text in enumerate(ODD)], "doc_id long, text string, length string")
     rows = packing.pack_table(spark.read.parquet(f"{folder}/documents.parquet"), keep_ids=True).toPandas()
