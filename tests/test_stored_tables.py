@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
-from inundata.plans import decisions, training
+from inundata.plans import decisions, exposure, training
+from inundata.session import SIZED_CACHE
 from inundata.sources import sinks
 from test_oracles import SQL_DIR
 
@@ -99,3 +100,11 @@ def test_alerts_gained_and_lost(spark, data_root, tmp_path, folder):
     if folder == "sf0.001":
         decisions.model_change_impact(spark, root, str(tmp_path))
         assert spark.read.parquet(path).count() == rows
+
+
+def test_small_frames_kept_for_reuse_take_one_partition(spark, sf):
+    before = spark.conf.get(SIZED_CACHE, None)
+    valid, pairs = exposure.pairs(spark, sf)
+    assert valid.count() and pairs.count()
+    assert valid.rdd.getNumPartitions() == pairs.rdd.getNumPartitions() == 1
+    assert spark.conf.get(SIZED_CACHE, None) == before
