@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from helpers import assert_same, duck
 from inundata.plans import decisions, exposure, training
 from inundata.session import SIZED_CACHE
 from inundata.sources import sinks
+from inundata.sources.tables import SCHEMAS
 from test_oracles import SQL_DIR
 
 
@@ -102,9 +104,12 @@ def test_alerts_gained_and_lost(spark, data_root, tmp_path, folder):
         assert spark.read.parquet(path).count() == rows
 
 
-def test_small_frames_kept_for_reuse_take_one_partition(spark, sf):
+def test_small_frames_kept_for_reuse_take_one_partition(spark, tmp_path):
+    """A few road features, made up for the test."""
+    roads = [(k, "roads", 4326, "line", [[[(-51.2, -30.0), (-51.2, -30.0 - k / 1000)]]], {}) for k in range(1, 6)]
+    columns = [SCHEMAS["map_features"][c] for c in exposure.FEATURE_COLUMNS]
+    spark.createDataFrame(roads, StructType(columns)).write.parquet(str(tmp_path / "map_features.parquet"))
     before = spark.conf.get(SIZED_CACHE, None)
-    valid, pairs = exposure.pairs(spark, sf)
-    assert valid.count() and pairs.count()
-    assert valid.rdd.getNumPartitions() == pairs.rdd.getNumPartitions() == 1
+    valid = exposure.valid_features(spark, str(tmp_path))
+    assert valid.count() == 5 and valid.rdd.getNumPartitions() == 1
     assert spark.conf.get(SIZED_CACHE, None) == before
